@@ -77,15 +77,13 @@ def normalized(a, dim: int | None = None) -> Column:
 
 
 def all_finite(a, dim: int | None = None) -> Column:
-    """No element is null, NaN or infinite."""
+    """No element is null, NaN or infinite.
+
+    Always one array predicate: a filter of many separate conjuncts makes
+    Catalyst's constraint inference slow.
+    """
     a = _c(a)
     inf = float("inf")
-    if dim:
-        cond = F.lit(True)
-        for i in range(dim):
-            x = a.getItem(i)
-            cond = cond & x.isNotNull() & ~F.isnan(x) & (F.abs(x) != inf)
-        return cond
     return F.forall(a, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != inf))
 
 

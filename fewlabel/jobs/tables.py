@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fewlabel.operators.cleaning import clean_rows
@@ -18,8 +19,14 @@ def raw_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, folder: str, require_domain: bool = True) -> DataFrame:
-    """Clean current rows of the sample table (one per pixel)."""
-    return clean_rows(raw_samples(spark, folder), require_domain)
+    """Clean current rows of the sample table (one per pixel).
+
+    Jobs read the clean table many times (per step of a loop, per side of a
+    split), so it is persisted (memory, spilling to disk). Spark's cache
+    manager recognises the same plan, so jobs of one session share it; lost
+    blocks are recomputed from the source.
+    """
+    return clean_rows(raw_samples(spark, folder), require_domain).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def clean_wanted(spark: SparkSession, folder: str) -> DataFrame:

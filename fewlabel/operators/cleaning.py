@@ -43,12 +43,13 @@ def is_wanted(category: Column | str, wanted=WANTED_CROPS) -> Column:
 
 
 def any_missing(columns, struct: str | None = None) -> Column:
-    """True if any of the double columns is null or NaN (infinity is kept)."""
+    """True if any of the double columns is null or NaN (infinity is kept).
+
+    Written as one array predicate rather than many ORs, which keeps
+    Catalyst's constraint inference cheap.
+    """
     refs = [F.col(f"{struct}.{c}" if struct else c) for c in columns]
-    cond = F.lit(False)
-    for r in refs:
-        cond = cond | r.isNull() | F.isnan(r)
-    return cond
+    return F.exists(F.array(*refs), lambda x: x.isNull() | F.isnan(x))
 
 
 def sample_state(raw: DataFrame) -> DataFrame:

@@ -115,8 +115,8 @@ class PoolIndex:
         m = metric_by_name(metric) if not isinstance(metric, Metric) else metric
         cosine = m.name == "cosine"
         feats = F.col(features)
-        finite = D.all_finite(feats, dim)
-        pool = pool.withColumn("_finite", finite)
+        finite = D.all_finite(feats)
+        pool = pool.withColumn("_finite", finite).persist()
         stats = pool.agg(
             F.count(F.when(F.col("_finite"), 1)).alias("n"),
             F.min(F.when(F.col("_finite"), F.col(id_col))).alias("first_id"),
@@ -145,11 +145,11 @@ class PoolIndex:
         else:
             pivot_index = pivot_vectors
 
-        index_feats = D.normalized(feats, dim) if cosine else feats
+        index_feats = D.normalized(feats) if cosine else feats
         index_pair = D.l2 if cosine else m.pair
         if n_cells:
             P = _literal_matrix(pivot_index)
-            dists = F.transform(P, lambda p: index_pair(index_feats, p))
+            dists = F.transform(P, lambda p: index_pair(index_feats, p, None))
             nearest = F.array_min(dists)
             cell = F.array_position(dists, nearest).cast("int") - 1
             finite_rows = pool.where("_finite").withColumn("_dists", dists).select(
@@ -174,9 +174,10 @@ class PoolIndex:
         cells = finite_rows.unionByName(fb).drop("_finite")
         cells = cells.persist()
         radii = [0.0] * n_cells
-        if n_cells:
-            for r in cells.where(F.col("_cell") >= 0).groupBy("_cell").agg(F.max("_r").alias("r")).collect():
+        for r in cells.groupBy("_cell").agg(F.max("_r").alias("r")).collect():
+            if r["_cell"] >= 0:
                 radii[r["_cell"]] = float(r["r"])
+        pool.unpersist()
         return cls(
             metric=m,
             dim=dim,
@@ -206,20 +207,20 @@ class PoolIndex:
         m = self.metric
         removed = set(removed_ids)
         n = self.n_cells
-        finite = D.all_finite(q, dim)
+        finite = D.all_finite(q)
         if n == 0:
             return probes.withColumn("_cell", F.lit(FALLBACK_CELL))
 
         if m.name == "cosine":
-            qi = D.normalized(q, dim)
+            qi = D.normalized(q)
             qn = F.transform(qi, lambda x: -x)
             Pi = _literal_matrix(self.pivot_index_vectors)
             d_pos = F.transform(Pi, lambda p: D.l2(qi, p))
             d_neg = F.transform(Pi, lambda p: D.l2(qn, p))
-            true_d = F.transform(Pi, lambda p: D.abs_cosine_distance(q, p, dim))
+            true_d = F.transform(Pi, lambda p: D.abs_cosine_distance(q, p))
         else:
             Pi = _literal_matrix(self.pivot_index_vectors)
-            d_pos = F.transform(Pi, lambda p: m.pair(q, p, dim))
+            d_pos = F.transform(Pi, lambda p: m.pair(q, p, None))
             d_neg = None
             true_d = d_pos
 
