@@ -184,9 +184,9 @@ def extend_holdout(splits: DataFrame, acquired: DataFrame, id_col: str = "detail
     rounds = splits.select("round").distinct()
     # One row per (round, acquired id): rounds are few, so each acquired row
     # is repeated through a generator over the round list, not a join.
-    round_list = [r[0] for r in rounds.collect()]
+    round_list = sorted(int(r[0]) for r in rounds.collect())
     extra = acquired.select(
-        F.explode(F.array(*[F.lit(r) for r in round_list])).cast("int").alias("round"),
+        F.explode(F.array(*[F.lit(r).cast("int") for r in round_list])).alias("round"),
         id_col,
         F.lit(False).alias("is_validation"),
     ) if round_list else splits.limit(0)
