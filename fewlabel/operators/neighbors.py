@@ -38,8 +38,8 @@ from fewlabel.functions.random import seeded_key
 
 PairFn = Callable[..., Column]
 
-ROWS_PER_CELL = 4096
-MAX_CELLS = 128
+ROWS_PER_CELL = 1024
+MAX_CELLS = 256
 FALLBACK_CELL = -1
 _SLACK = 1e-9
 
@@ -302,18 +302,25 @@ class PoolIndex:
         if pair_filter is not None:
             pairs = pairs.where(pair_filter())
         d = self.metric.pair(F.col(f"p.{self.features}"), F.col(f"s.{self.features}"), self.dim)
-        best = F.min(
-            F.struct(
-                d.alias("distance"),
-                F.col(f"s.{self.id_col}").alias("source_id"),
-                *[F.col(f"s.{c}").alias(f"source_{c}") for c in carry],
-            )
-        ).alias("_best")
-        return pairs.groupBy(*[F.col(f"p.{k}").alias(k) for k in probe_keys]).agg(best).select(
-            *probe_keys,
-            "_best.source_id",
-            "_best.distance",
-            *[f"_best.source_{c}" for c in carry],
+        pairs = pairs.select(
+            *[F.col(f"p.{k}").alias(k) for k in probe_keys],
+            F.col(f"s.{self.id_col}").alias("source_id"),
+            d.alias("distance"),
+        )
+        # Exact minimum of (distance, id) with two hash aggregations (partial,
+        # map-side): least distance per probe, then least id among the pairs
+        # at that distance. Spark orders NaN above every number, so NaN
+        # distances only win when a probe has nothing else.
+        best = pairs.groupBy(*probe_keys).agg(F.min("distance").alias("_dmin"))
+        at_best = pairs.join(best, list(probe_keys)).where(F.col("distance").eqNullSafe(F.col("_dmin")))
+        won = at_best.groupBy(*probe_keys).agg(F.min("source_id").alias("source_id"), F.first("_dmin").alias("distance"))
+        if not carry:
+            return won.select(*probe_keys, "source_id", "distance")
+        extra = pool.select(
+            F.col(self.id_col).alias("source_id"), *[F.col(c).alias(f"source_{c}") for c in carry]
+        ).dropDuplicates(["source_id"])
+        return won.join(extra, "source_id").select(
+            *probe_keys, "source_id", "distance", *[f"source_{c}" for c in carry]
         )
 
 
