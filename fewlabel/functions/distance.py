@@ -70,12 +70,23 @@ def abs_cosine_distance(a, b, dim: int | None = None) -> Column:
 
 
 def normalized(a, dim: int | None = None) -> Column:
-    """The vector divided by its length; the zero vector stays zero."""
+    """The vector divided by its length; the zero vector stays zero.
+
+    With ``dim`` the division is unrolled, so the length is computed once
+    per row (common subexpression) instead of once per element.
+    """
     a = _c(a)
     n = norm(a, dim)
+    if dim:
+        return F.when(n == 0.0, a).otherwise(F.array(*[a.getItem(i) / n for i in range(dim)]))
     return F.when(n == 0.0, a).otherwise(F.transform(a, lambda x: x / n))
 
 
+def abs_cosine_distance_of_units(u, v, dim: int | None = None) -> Column:
+    """1 − |u·v| for vectors already divided by their length (zero stays zero)."""
+    return F.lit(1.0) - F.abs(dot(u, v, dim))
+
+
 def all_finite(a, dim: int | None = None) -> Column:
     """No element is null, NaN or infinite.
 

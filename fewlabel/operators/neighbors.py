@@ -116,7 +116,11 @@ class PoolIndex:
         cosine = m.name == "cosine"
         feats = F.col(features)
         finite = D.all_finite(feats)
-        pool = pool.withColumn("_finite", finite).persist()
+        pool = pool.withColumn("_finite", finite)
+        if cosine:
+            # Unit vectors are computed once per row and kept with the cells.
+            pool = pool.withColumn("_unit", D.normalized(feats, dim))
+        pool = pool.persist()
         stats = pool.agg(
             F.count(F.when(F.col("_finite"), 1)).alias("n"),
             F.min(F.when(F.col("_finite"), F.col(id_col))).alias("first_id"),
@@ -145,7 +149,7 @@ class PoolIndex:
         else:
             pivot_index = pivot_vectors
 
-        index_feats = D.normalized(feats) if cosine else feats
+        index_feats = F.col("_unit") if cosine else feats
         index_pair = D.l2 if cosine else m.pair
         if n_cells:
             P = _literal_matrix(pivot_index)
@@ -208,16 +212,18 @@ class PoolIndex:
         removed = set(removed_ids)
         n = self.n_cells
         finite = D.all_finite(q)
+        if m.name == "cosine":
+            probes = probes.withColumn("_qu", D.normalized(q, dim))
         if n == 0:
             return probes.withColumn("_cell", F.lit(FALLBACK_CELL))
 
         if m.name == "cosine":
-            qi = D.normalized(q)
+            qi = F.col("_qu")
             qn = F.transform(qi, lambda x: -x)
             Pi = _literal_matrix(self.pivot_index_vectors)
             d_pos = F.transform(Pi, lambda p: D.l2(qi, p))
             d_neg = F.transform(Pi, lambda p: D.l2(qn, p))
-            true_d = F.transform(Pi, lambda p: D.abs_cosine_distance(q, p))
+            true_d = F.transform(Pi, lambda p: D.abs_cosine_distance_of_units(qi, p))
         else:
             Pi = _literal_matrix(self.pivot_index_vectors)
             d_pos = F.transform(Pi, lambda p: m.pair(q, p, None))
@@ -285,13 +291,16 @@ class PoolIndex:
         """
         removed_ids = list(removed_ids)
         pcols = list(dict.fromkeys([*probe_keys, self.features] + ([self.exclude_col] if self.exclude_col else [])))
-        p = self.candidate_cells(probes.select(*pcols), removed_ids, max_probe_cells).alias("p")
+        # The probe side (probes x candidate cells) is read by both reduction
+        # passes; it is small next to the pool, so it is kept materialized.
+        p = self.candidate_cells(probes.select(*pcols), removed_ids, max_probe_cells).persist().alias("p")
         pool = self.cells
         if removed is not None:
             pool = pool.join(F.broadcast(removed.select(F.col(self.id_col))), self.id_col, "left_anti")
         elif removed_ids:
             pool = pool.where(~F.col(self.id_col).isin(removed_ids))
-        cols = list(dict.fromkeys([self.id_col, self.features, "_cell", *carry] + ([self.exclude_col] if self.exclude_col else [])))
+        unit = ["_unit"] if self.metric.name == "cosine" else []
+        cols = list(dict.fromkeys([self.id_col, self.features, "_cell", *unit, *carry] + ([self.exclude_col] if self.exclude_col else [])))
         s = pool.select(*cols).alias("s")
         cond = F.col("p._cell") == F.col("s._cell")
         if self.exclude_col:
@@ -301,7 +310,10 @@ class PoolIndex:
         pairs = p.join(s, cond)
         if pair_filter is not None:
             pairs = pairs.where(pair_filter())
-        d = self.metric.pair(F.col(f"p.{self.features}"), F.col(f"s.{self.features}"), self.dim)
+        if self.metric.name == "cosine":
+            d = D.abs_cosine_distance_of_units(F.col("p._qu"), F.col("s._unit"), self.dim)
+        else:
+            d = self.metric.pair(F.col(f"p.{self.features}"), F.col(f"s.{self.features}"), self.dim)
         pairs = pairs.select(
             *[F.col(f"p.{k}").alias(k) for k in probe_keys],
             F.col(f"s.{self.id_col}").alias("source_id"),
