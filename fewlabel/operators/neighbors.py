@@ -30,10 +30,18 @@ import math
 from dataclasses import dataclass, field
 from typing import Callable, Iterable
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from fewlabel.functions import distance as D
+from fewlabel.operators import pair_kernel as K
+from fewlabel.operators.pair_kernel import KERNEL_METRICS
+
+# Tasks run the kernel module shipped with the job, so executors need only
+# NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(K)
 from fewlabel.functions.random import seeded_key
 
 PairFn = Callable[..., Column]
@@ -42,6 +50,28 @@ ROWS_PER_CELL = 1024
 MAX_CELLS = 256
 FALLBACK_CELL = -1
 _SLACK = 1e-9
+# Most buckets per side and cell when the probe side is too big to broadcast.
+MAX_BUCKETS = 64
+# Rows per side of one kernel group when the probe side is shuffled.
+GROUP_ROWS = 20_000
+# Broadcast limit for the probe side when the session sets none.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def _broadcast_limit(spark) -> int:
+    """The session's broadcast threshold in bytes (0 when disabled)."""
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
+    if raw is None:
+        return DEFAULT_BROADCAST_BYTES
+    raw = str(raw).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if raw.endswith(suffix) and raw[: -len(suffix)].strip().lstrip("-").isdigit():
+            value = int(raw[: -len(suffix)]) * units[suffix]
+            break
+    else:
+        value = int(raw) if raw.lstrip("-").isdigit() else DEFAULT_BROADCAST_BYTES
+    return max(0, value)
 
 
 @dataclass(frozen=True)
@@ -91,6 +121,7 @@ class PoolIndex:
     pivot_index_vectors: list = field(default_factory=list)  # space the cells live in
     pivot_excl: list = field(default_factory=list)
     radii: list = field(default_factory=list)
+    cell_sizes: dict = field(default_factory=dict)  # pool rows per cell
     exclude_col: str | None = None
 
     @property
@@ -178,7 +209,9 @@ class PoolIndex:
         cells = finite_rows.unionByName(fb).drop("_finite")
         cells = cells.persist()
         radii = [0.0] * n_cells
-        for r in cells.groupBy("_cell").agg(F.max("_r").alias("r")).collect():
+        sizes = {}
+        for r in cells.groupBy("_cell").agg(F.max("_r").alias("r"), F.count(F.lit(1)).alias("n")).collect():
+            sizes[r["_cell"]] = int(r["n"])
             if r["_cell"] >= 0:
                 radii[r["_cell"]] = float(r["r"])
         pool.unpersist()
@@ -193,6 +226,7 @@ class PoolIndex:
             pivot_index_vectors=pivot_index,
             pivot_excl=pivot_excl,
             radii=radii,
+            cell_sizes=sizes,
             exclude_col=exclude_col,
         )
 
@@ -281,6 +315,7 @@ class PoolIndex:
         carry: list[str] = (),
         pair_filter: Callable[[], Column] | None = None,
         max_probe_cells: int | None = None,
+        broadcast_bytes: int | None = None,
     ) -> DataFrame:
         """Nearest pool row per probe key.
 
@@ -288,53 +323,179 @@ class PoolIndex:
         (or ``removed_ids``) are pool ids no longer available. Output:
         ``probe_keys, source_id, distance`` and the pool columns in
         ``carry``, prefixed ``source_``.
+
+        The pairs are reduced in two passes over the pool, each a map-side
+        join followed by a partial (map-side) aggregation, so only one
+        partial row per probe and map task is shuffled, never the pairs:
+        the least distance per probe, then the least pool id at that
+        distance.
         """
         removed_ids = list(removed_ids)
+        probe_keys = list(probe_keys)
         pcols = list(dict.fromkeys([*probe_keys, self.features] + ([self.exclude_col] if self.exclude_col else [])))
-        # The probe side (probes x candidate cells) is read by both reduction
-        # passes; it is small next to the pool, so it is kept materialized.
-        p = self.candidate_cells(probes.select(*pcols), removed_ids, max_probe_cells).persist().alias("p")
+        # The probe side (probes x candidate cells) is read by both passes;
+        # it is small next to the pool, so it is kept materialized.
+        p = self.candidate_cells(probes.select(*pcols), removed_ids, max_probe_cells).persist()
         pool = self.cells
         if removed is not None:
             pool = pool.join(F.broadcast(removed.select(F.col(self.id_col))), self.id_col, "left_anti")
         elif removed_ids:
             pool = pool.where(~F.col(self.id_col).isin(removed_ids))
-        unit = ["_unit"] if self.metric.name == "cosine" else []
-        cols = list(dict.fromkeys([self.id_col, self.features, "_cell", *unit, *carry] + ([self.exclude_col] if self.exclude_col else [])))
-        s = pool.select(*cols).alias("s")
-        cond = F.col("p._cell") == F.col("s._cell")
-        if self.exclude_col:
-            cond = cond & ~F.coalesce(
-                F.col(f"p.{self.exclude_col}") == F.col(f"s.{self.exclude_col}"), F.lit(False)
-            )
-        pairs = p.join(s, cond)
-        if pair_filter is not None:
-            pairs = pairs.where(pair_filter())
-        if self.metric.name == "cosine":
-            d = D.abs_cosine_distance_of_units(F.col("p._qu"), F.col("s._unit"), self.dim)
+        cosine = self.metric.name == "cosine"
+        unit = ["_unit"] if cosine else []
+        cols = list(dict.fromkeys([self.id_col, self.features, "_cell", *unit] + ([self.exclude_col] if self.exclude_col else [])))
+        s = pool.select(*cols)
+
+        limit = broadcast_bytes if broadcast_bytes is not None else _broadcast_limit(probes.sparkSession)
+        n_probe_cells = p.count()
+        vector_bytes = 8 * (self.dim or 64)
+        if self._kernel_metric() and pair_filter is None:
+            return self._search_kernel(p, s, probe_keys, pool, carry, n_probe_cells * (64 + vector_bytes) <= limit)
+
+        # Join strategy, fixed from the measured probe side: broadcast it
+        # when its estimated size is under the limit (the pool is then read
+        # in place), else a shuffle join on (cell, bucket), where each cell's
+        # pool rows are spread over several buckets and each probe is copied
+        # to every bucket of its cells, so a big cell is not one task.
+        if n_probe_cells * (64 + vector_bytes * (2 if cosine else 1)) <= limit:
+            buckets = 0
         else:
-            d = self.metric.pair(F.col(f"p.{self.features}"), F.col(f"s.{self.features}"), self.dim)
-        pairs = pairs.select(
-            *[F.col(f"p.{k}").alias(k) for k in probe_keys],
-            F.col(f"s.{self.id_col}").alias("source_id"),
-            d.alias("distance"),
+            parts = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            buckets = max(1, min(MAX_BUCKETS, math.ceil(2 * parts / max(1, self.n_cells + 1))))
+
+        def pairs(probe_side: DataFrame, extra: list[str]) -> DataFrame:
+            ps = probe_side.alias("p")
+            ss = s.alias("s")
+            keys = [F.col("p._cell") == F.col("s._cell")]
+            if buckets:
+                ps = ps.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))).alias("p")
+                ss = ss.withColumn("_b", F.pmod(F.xxhash64(F.col(self.id_col)), F.lit(buckets)).cast("int")).alias("s")
+                keys.append(F.col("p._b") == F.col("s._b"))
+            else:
+                ps = F.broadcast(ps).alias("p")
+            cond = keys[0]
+            for k in keys[1:]:
+                cond = cond & k
+            if self.exclude_col:
+                cond = cond & ~F.coalesce(
+                    F.col(f"p.{self.exclude_col}") == F.col(f"s.{self.exclude_col}"), F.lit(False)
+                )
+            joined = ps.join(ss, cond)
+            if pair_filter is not None:
+                joined = joined.where(pair_filter())
+            if cosine:
+                d = D.abs_cosine_distance_of_units(F.col("p._qu"), F.col("s._unit"), self.dim)
+            else:
+                d = self.metric.pair(F.col(f"p.{self.features}"), F.col(f"s.{self.features}"), self.dim)
+            return joined.select(
+                *[F.col(f"p.{k}").alias(k) for k in probe_keys + extra],
+                F.col(f"s.{self.id_col}").alias("source_id"),
+                d.alias("distance"),
+            )
+
+        # Pass 1: least distance per probe. Spark orders NaN above every
+        # number, so NaN distances only win when a probe has nothing else.
+        best = pairs(p, []).groupBy(*probe_keys).agg(F.min("distance").alias("_dmin"))
+        # Pass 2: least pool id among the pairs at that distance (the same
+        # expression, so the same value). A null minimum means every
+        # distance of the probe is null.
+        p2 = p.join(best, probe_keys)
+        at_best = pairs(p2, ["_dmin"]).where(
+            (F.col("distance") <= F.col("_dmin")) | F.col("_dmin").isNull()
         )
-        # Exact minimum of (distance, id) with two hash aggregations (partial,
-        # map-side): least distance per probe, then least id among the pairs
-        # at that distance. Spark orders NaN above every number, so NaN
-        # distances only win when a probe has nothing else.
-        best = pairs.groupBy(*probe_keys).agg(F.min("distance").alias("_dmin"))
-        at_best = pairs.join(best, list(probe_keys)).where(F.col("distance").eqNullSafe(F.col("_dmin")))
         won = at_best.groupBy(*probe_keys).agg(F.min("source_id").alias("source_id"), F.first("_dmin").alias("distance"))
+        return self._with_carry(won, probe_keys, pool, carry)
+
+
+    def _kernel_metric(self) -> bool:
+        name = self.metric.name
+        return name in KERNEL_METRICS and self.metric.pair is D.PAIR_DISTANCES.get(name)
+
+    def _search_kernel(self, p, s, probe_keys, pool, carry, small_probes: bool) -> DataFrame:
+        """Nearest pool row per probe with the NumPy pair kernel.
+
+        With a small probe side it is shipped to every task (a broadcast of
+        checked size) and the pool is read in place, with no shuffle. Else
+        both sides are shuffled on a grid of (cell, pool bucket, probe
+        bucket) and each group is one kernel call; the bucket counts keep
+        every group under ``GROUP_ROWS`` rows per side, so a huge cell or a
+        crowd of probes in one cell is spread over many tasks. Either way
+        each task yields one candidate per probe row, and a small
+        aggregation keeps the best per probe.
+        """
+        spark = p.sparkSession
+        cosine = self.metric.name == "cosine"
+        metric = self.metric.name
+        ex = self.exclude_col
+        id_type = s.schema[self.id_col].dataType
+
+        def side(df, vec, ids):
+            return df.select(
+                *ids,
+                "_cell",
+                F.col(vec).alias("_v"),
+                (F.col(vec).isNull() | F.exists(F.col(vec), lambda v: v.isNull())).alias("_null"),
+                (F.col(ex).cast("string") if ex else F.lit(None).cast("string")).alias("_ex"),
+            )
+
+        pk = side(p, "_qu" if cosine else self.features, probe_keys)
+        sk = side(s, "_unit" if cosine else self.features, [F.col(self.id_col).cast("long").alias("_sid")])
+        key_fields = [p.schema[k] for k in probe_keys]
+        schema = StructType(key_fields + [
+            StructField("_c", IntegerType()), StructField("_d", DoubleType()), StructField("_sid", LongType())
+        ])
+        dim = self.dim
+
+        if small_probes:
+            pdf = pk.toPandas()
+            if len(pdf) == 0:
+                return self._empty_result(spark, probe_keys, key_fields, id_type, carry, pool)
+            d0 = dim or K.first_len(pdf["_v"])
+            shipped = spark.sparkContext.broadcast(K.ship_probes(pdf, probe_keys, d0))
+            partial = sk.mapInPandas(K.pool_scan(shipped, metric, d0), schema)
+        else:
+            probe_max = max([r[1] for r in pk.groupBy("_cell").count().collect()] or [0])
+            pool_max = max(self.cell_sizes.values() or [0])
+            nb = max(1, min(MAX_BUCKETS, math.ceil(pool_max / GROUP_ROWS)))
+            npb = max(1, min(MAX_BUCKETS, math.ceil(probe_max / GROUP_ROWS)))
+            grid = ["_cell", "_b", "_pb"]
+            pg = pk.withColumn("_pb", F.pmod(F.xxhash64(*probe_keys), F.lit(npb)).cast("int")).withColumn(
+                "_b", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))
+            )
+            sg = sk.withColumn("_b", F.pmod(F.xxhash64("_sid"), F.lit(nb)).cast("int")).withColumn(
+                "_pb", F.explode(F.sequence(F.lit(0), F.lit(npb - 1)))
+            )
+            fn = K.group_pairs(metric, dim, list(probe_keys), schema.fieldNames())
+            partial = pg.groupBy(*grid).cogroup(sg.groupBy(*grid)).applyInPandas(fn, schema)
+
+        # Struct order is class, then distance, then id: the exact winner.
+        w = partial.groupBy(*probe_keys).agg(F.min(F.struct("_c", "_d", "_sid")).alias("_w"))
+        won = w.select(
+            *probe_keys,
+            F.col("_w._sid").cast(id_type).alias("source_id"),
+            F.when(F.col("_w._c") == 0, F.col("_w._d"))
+            .when(F.col("_w._c") == 1, F.lit(float("nan")))
+            .alias("distance"),
+        )
+        return self._with_carry(won, probe_keys, pool, carry)
+
+    def _with_carry(self, won, probe_keys, pool, carry) -> DataFrame:
         if not carry:
             return won.select(*probe_keys, "source_id", "distance")
         extra = pool.select(
             F.col(self.id_col).alias("source_id"), *[F.col(c).alias(f"source_{c}") for c in carry]
         ).dropDuplicates(["source_id"])
+        # One row per probe: joined back by id (a broadcast below Spark's
+        # threshold, else a shuffle join of the winners with the pool).
         return won.join(extra, "source_id").select(
             *probe_keys, "source_id", "distance", *[f"source_{c}" for c in carry]
         )
 
+    def _empty_result(self, spark, probe_keys, key_fields, id_type, carry, pool) -> DataFrame:
+        schema = StructType(key_fields + [StructField("source_id", id_type), StructField("distance", DoubleType())])
+        return self._with_carry(spark.createDataFrame([], schema), probe_keys, pool, carry)
+
+
 
 def _unit(v):
     n = math.sqrt(sum(x * x for x in v))

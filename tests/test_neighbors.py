@@ -123,3 +123,86 @@ def test_approximate_mode_reports_true_distance(spark):
         assert abs(true - r["distance"]) < 1e-9
         within += r["distance"] <= 1.5 * want[r["probe_id"]][0] + 1e-12
     assert within >= 0.95 * len(got)
+
+
+def _odd_pool(rng):
+    """Clustered rows plus duplicates, a zero row, infinities and nulls."""
+    pool = [[float(x) for x in rng.normal(size=4) * 3] for _ in range(120)]
+    pool[5] = list(pool[6])
+    pool[7] = [0.0] * 4
+    pool[8] = [float("inf"), 1.0, 2.0, 3.0]
+    pool[9] = [None, 1.0, 2.0, 3.0]
+    pool[10] = [float("nan")] * 4
+    return pool
+
+
+def _odd_frames(spark, rng):
+    pool = _odd_pool(rng)
+    probes = [[float(x) for x in rng.normal(size=4) * 3] for _ in range(25)]
+    probes[0] = list(pool[6])
+    probes[1] = [float("inf"), 0.0, 0.0, 0.0]
+    probes[2] = [None, 0.0, 0.0, 0.0]
+    probes[3] = [0.0] * 4
+    doms = ["a", "b", "c", None]
+    p = spark.createDataFrame(
+        [(i, doms[i % 4], v) for i, v in enumerate(probes)], "probe_id long, dom string, features array<double>"
+    )
+    q = spark.createDataFrame(
+        [(i, doms[(i // 3) % 4], v) for i, v in enumerate(pool)], "id long, dom string, features array<double>"
+    )
+    return p, q
+
+
+def _rows(df):
+    out = {}
+    for r in df.collect():
+        d = r["distance"]
+        out[r["probe_id"]] = (r["source_id"], "null" if d is None else ("nan" if d != d else d))
+    return out
+
+
+@pytest.mark.parametrize("metric", ["l2", "manhattan", "cosine"])
+@pytest.mark.parametrize("exclude", [None, "dom"])
+def test_vector_kernel_matches_sql_expressions(spark, metric, exclude, monkeypatch):
+    """The NumPy pair kernel (broadcast and grid strategies) returns exactly
+    what the SQL distance expressions return, odd rows included."""
+    import fewlabel.operators.neighbors as N
+
+    rng = np.random.default_rng(11)
+    p, q = _odd_frames(spark, rng)
+    fn = D.PAIR_DISTANCES[metric]
+    as_sql = custom_metric(lambda a, b: fn(a, b, 4), "sql_" + metric, triangle=False)
+    if metric == "cosine":
+        # The cosine index works on unit vectors; compare with the same formula.
+        as_sql = custom_metric(lambda a, b: D.abs_cosine_distance(a, b, 4), "sql_cosine", triangle=False)
+    sql = _rows(PoolIndex.build(q, as_sql, dim=4, exclude_col=exclude).search(p, ["probe_id"]))
+    idx = PoolIndex.build(q, metric, dim=4, exclude_col=exclude, rows_per_cell=10)
+    broadcast = _rows(idx.search(p, ["probe_id"]))
+    monkeypatch.setattr(N, "GROUP_ROWS", 7)
+    grid = _rows(idx.search(p, ["probe_id"], broadcast_bytes=0))
+    assert broadcast == grid
+    assert set(broadcast) == set(sql)
+    for k, (sid, d) in sql.items():
+        got_sid, got_d = broadcast[k]
+        assert got_sid == sid, (k, sid, got_sid, d, got_d)
+        if isinstance(d, float):
+            assert got_d == d or abs(got_d - d) <= 1e-12 * max(1.0, abs(d)), (k, d, got_d)
+        else:
+            assert got_d == d, (k, d, got_d)
+
+
+def test_grid_strategy_agrees_with_brute_force(spark, monkeypatch):
+    import fewlabel.operators.neighbors as N
+
+    rng = np.random.default_rng(5)
+    pool = rng.normal(size=(500, 6))
+    pool[30] = pool[31]
+    probes = rng.normal(size=(60, 6))
+    p, q = _frames(spark, probes, pool)
+    monkeypatch.setattr(N, "GROUP_ROWS", 16)
+    idx = PoolIndex.build(q, "l2", dim=6, rows_per_cell=50)
+    got = {r["probe_id"]: (r["distance"], r["source_id"]) for r in idx.search(p, ["probe_id"], broadcast_bytes=0).collect()}
+    want = _brute(probes, pool, "l2")
+    assert set(got) == set(want)
+    for k, (d, j) in want.items():
+        assert got[k][1] == j and abs(got[k][0] - d) < 1e-9
