@@ -8,13 +8,12 @@ active-learning curve built on it has fixed acquisitions and scores.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fewlabel.functions.distance import squared_l2
-
 
 @dataclass
 class Centroids:
@@ -34,10 +33,20 @@ class Centroids:
         return cls([r[label] for r in rows], [[float(r[f"m{i}"]) for i in range(dim)] for r in rows])
 
     def _sq(self, features: str) -> Column:
-        dim = len(self.centers[0])
-        return F.array(
-            *[squared_l2(F.col(features), F.array(*[F.lit(v) for v in c]), dim) for c in self.centers]
-        )
+        """Squared distances to every centroid, as one SQL expression.
+
+        The sum is written out term by term, in feature order, and parsed
+        once; building it node by node from Python would cost one gateway
+        call per node at every refit.
+        """
+        f = "`" + features.replace("`", "``") + "`"
+
+        def sq(center):
+            return " + ".join(
+                f"(({f}[{i}] - {_double(v)}) * ({f}[{i}] - {_double(v)}))" for i, v in enumerate(center)
+            )
+
+        return F.expr("array(" + ", ".join(sq(c) for c in self.centers) + ")")
 
     def probabilities(self, df: DataFrame, features: str = "features", out: str = "probs") -> DataFrame:
         """Adds the softmax of −squared distance (shifted by the least
@@ -56,3 +65,13 @@ class Centroids:
         tmp = df.withColumn("_d", d)
         pos = F.array_position(F.col("_d"), F.array_min(F.col("_d")))
         return tmp.withColumn(out, F.element_at(lab, pos.cast("int"))).drop("_d")
+
+
+def _double(v: float) -> str:
+    """A SQL double literal that parses back to exactly ``v``."""
+    v = float(v)
+    if math.isnan(v):
+        return "CAST('NaN' AS DOUBLE)"
+    if math.isinf(v):
+        return "CAST('Infinity' AS DOUBLE)" if v > 0 else "CAST('-Infinity' AS DOUBLE)"
+    return f"({v!r}D)"
