@@ -404,7 +404,7 @@ class PoolIndex:
             (F.col("distance") <= F.col("_dmin")) | F.col("_dmin").isNull()
         )
         won = at_best.groupBy(*probe_keys).agg(F.min("source_id").alias("source_id"), F.first("_dmin").alias("distance"))
-        return self._with_carry(won, probe_keys, pool, carry)
+        return self._with_carry(won, probe_keys, pool, carry, buckets == 0)
 
 
     def _kernel_metric(self) -> bool:
@@ -477,16 +477,22 @@ class PoolIndex:
             .when(F.col("_w._c") == 1, F.lit(float("nan")))
             .alias("distance"),
         )
-        return self._with_carry(won, probe_keys, pool, carry)
+        return self._with_carry(won, probe_keys, pool, carry, small_probes)
 
-    def _with_carry(self, won, probe_keys, pool, carry) -> DataFrame:
+    def _with_carry(self, won, probe_keys, pool, carry, small: bool = True) -> DataFrame:
+        """Attach the ``carry`` columns of each winning pool row.
+
+        Only pool rows that won are looked up: the winning ids (one per
+        probe; broadcast when the probe side was small) semi-join the pool,
+        so the pool itself is never shuffled.
+        """
         if not carry:
             return won.select(*probe_keys, "source_id", "distance")
-        extra = pool.select(
+        ids = won.select(F.col("source_id").alias("_wid")).distinct()
+        hit = pool.join(F.broadcast(ids) if small else ids, F.col(self.id_col) == F.col("_wid"), "left_semi")
+        extra = hit.select(
             F.col(self.id_col).alias("source_id"), *[F.col(c).alias(f"source_{c}") for c in carry]
         ).dropDuplicates(["source_id"])
-        # One row per probe: joined back by id (a broadcast below Spark's
-        # threshold, else a shuffle join of the winners with the pool).
         return won.join(extra, "source_id").select(
             *probe_keys, "source_id", "distance", *[f"source_{c}" for c in carry]
         )
