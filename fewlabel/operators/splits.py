@@ -172,7 +172,7 @@ def holdout_rounds(seed_rows: DataFrame, *, rounds: int, seed: int, id_col: str
         k,
         "_r",
     ).select("round", id_col, F.lit(True).alias("_v"))
-    return exploded.join(F.broadcast(val), ["round", id_col], "left").select(
+    return exploded.join(_maybe_broadcast(val, rounds * k), ["round", id_col], "left").select(
         F.col("round").cast("int").alias("round"),
         id_col,
         F.coalesce(F.col("_v"), F.lit(False)).alias("is_validation"),
