@@ -30,6 +30,7 @@ import math
 from dataclasses import dataclass, field
 from typing import Callable, Iterable
 
+import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -182,7 +183,17 @@ class PoolIndex:
 
         index_feats = F.col("_unit") if cosine else feats
         index_pair = D.l2 if cosine else m.pair
-        if n_cells:
+        if n_cells and m.name in KERNEL_METRICS and m.pair is D.PAIR_DISTANCES.get(m.name):
+            # Built-in metrics: the kernel assigns cells, one matrix product
+            # of each batch of rows with the pivots.
+            fin = pool.where("_finite")
+            out = StructType(fin.schema.fields + [StructField("_cell", IntegerType()), StructField("_r", DoubleType())])
+            shipped = pool.sparkSession.sparkContext.broadcast(np.asarray(pivot_index, dtype=np.float64))
+            vector = "_unit" if cosine else features
+            finite_rows = fin.mapInPandas(
+                K.pivot_cells(shipped, "l2" if cosine else m.name, vector, len(pivot_index[0])), out
+            )
+        elif n_cells:
             P = _literal_matrix(pivot_index)
             dists = F.transform(P, lambda p: index_pair(index_feats, p, None))
             nearest = F.array_min(dists)

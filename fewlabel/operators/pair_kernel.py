@@ -197,3 +197,26 @@ def group_pairs(metric: str, dim: int | None, keys: list[str], names: list[str])
         return _emit(qdf[keys].reset_index(drop=True), r, c, d, i)
 
     return run
+
+
+def pivot_cells(shipped, metric: str, vector: str, dim: int):
+    """``mapInPandas`` function: each row's nearest pivot (the first on
+    ties) as ``_cell`` and its distance as ``_r``; other columns pass
+    through. ``shipped`` holds the pivot matrix."""
+
+    def run(batches):
+        pivots = shipped.value
+        for pdf in batches:
+            n = len(pdf)
+            if n:
+                x, _ = to_matrix(pdf[vector], np.zeros(n, bool), dim)
+                d = _distances(metric, x, pivots)
+                cell = d.argmin(axis=1)
+                r = d[np.arange(n), cell]
+            else:
+                cell, r = np.zeros(0, np.int64), np.zeros(0)
+            pdf["_cell"] = cell.astype("int32")
+            pdf["_r"] = r
+            yield pdf
+
+    return run
