@@ -69,14 +69,15 @@ def abs_cosine_distance(a, b, dim: int | None = None) -> Column:
     return F.lit(1.0) - sim
 
 
-def normalized(a, dim: int | None = None) -> Column:
+def normalized(a, dim: int | None = None, length: Column | None = None) -> Column:
     """The vector divided by its length; the zero vector stays zero.
 
-    With ``dim`` the division is unrolled, so the length is computed once
-    per row (common subexpression) instead of once per element.
+    Pass ``length`` as a column computed beforehand (``norm``) so the
+    length is one expression per row rather than a copy inside every
+    element of the result.
     """
     a = _c(a)
-    n = norm(a, dim)
+    n = norm(a, dim) if length is None else length
     if dim:
         return F.when(n == 0.0, a).otherwise(F.array(*[a.getItem(i) / n for i in range(dim)]))
     return F.when(n == 0.0, a).otherwise(F.transform(a, lambda x: x / n))

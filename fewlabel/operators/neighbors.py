@@ -151,7 +151,7 @@ class PoolIndex:
         pool = pool.withColumn("_finite", finite)
         if cosine:
             # Unit vectors are computed once per row and kept with the cells.
-            pool = pool.withColumn("_unit", D.normalized(feats, dim))
+            pool = _with_unit(pool, feats, dim, "_unit")
         pool = pool.persist()
         stats = pool.agg(
             F.count(F.when(F.col("_finite"), 1)).alias("n"),
@@ -258,7 +258,7 @@ class PoolIndex:
         n = self.n_cells
         finite = D.all_finite(q)
         if m.name == "cosine":
-            probes = probes.withColumn("_qu", D.normalized(q, dim))
+            probes = _with_unit(probes, q, dim, "_qu")
         if n == 0:
             return probes.withColumn("_cell", F.lit(FALLBACK_CELL))
 
@@ -514,6 +514,13 @@ class PoolIndex:
 
 
 
+def _with_unit(df: DataFrame, vector: Column, dim: int | None, name: str) -> DataFrame:
+    """Adds the unit vector of ``vector``, its length computed once per row."""
+    return df.withColumn("_len", D.norm(vector, dim)).withColumn(
+        name, D.normalized(vector, dim, F.col("_len"))
+    ).drop("_len")
+
+
 def _unit(v):
     n = math.sqrt(sum(x * x for x in v))
     return [x / n for x in v] if n > 0 else list(v)
