@@ -22,14 +22,10 @@ class Centroids:
 
     @classmethod
     def fit(cls, train: DataFrame, dim: int, label: str = "label", features: str = "features") -> "Centroids":
-        """One aggregation; the result has one row per class."""
+        """One aggregation; the result has one row per class, sorted here."""
         f = F.col(features)
-        rows = (
-            train.groupBy(label)
-            .agg(*[F.avg(f.getItem(i)).alias(f"m{i}") for i in range(dim)])
-            .orderBy(label)
-            .collect()
-        )
+        rows = train.groupBy(label).agg(*[F.avg(f.getItem(i)).alias(f"m{i}") for i in range(dim)]).collect()
+        rows = sorted(rows, key=lambda r: r[label])
         return cls([r[label] for r in rows], [[float(r[f"m{i}"]) for i in range(dim)] for r in rows])
 
     def _sq(self, features: str) -> Column:

@@ -346,7 +346,7 @@ class PoolIndex:
         pcols = list(dict.fromkeys([*probe_keys, self.features] + ([self.exclude_col] if self.exclude_col else [])))
         # The probe side (probes x candidate cells) is read by both passes;
         # it is small next to the pool, so it is kept materialized.
-        p = self.candidate_cells(probes.select(*pcols), removed_ids, max_probe_cells).persist()
+        p = self.candidate_cells(probes.select(*pcols), removed_ids, max_probe_cells)
         pool = self.cells
         if removed is not None:
             pool = pool.join(F.broadcast(removed.select(F.col(self.id_col))), self.id_col, "left_anti")
@@ -358,10 +358,11 @@ class PoolIndex:
         s = pool.select(*cols)
 
         limit = broadcast_bytes if broadcast_bytes is not None else _broadcast_limit(probes.sparkSession)
-        n_probe_cells = p.count()
         vector_bytes = 8 * (self.dim or 64)
         if self._kernel_metric() and pair_filter is None:
-            return self._search_kernel(p, s, probe_keys, pool, carry, n_probe_cells * (64 + vector_bytes) <= limit)
+            return self._search_kernel(p, s, probe_keys, pool, carry, limit // (64 + vector_bytes))
+        p = p.persist()
+        n_probe_cells = p.count()
 
         # Join strategy, fixed from the measured probe side: broadcast it
         # when its estimated size is under the limit (the pool is then read
@@ -422,7 +423,7 @@ class PoolIndex:
         name = self.metric.name
         return name in KERNEL_METRICS and self.metric.pair is D.PAIR_DISTANCES.get(name)
 
-    def _search_kernel(self, p, s, probe_keys, pool, carry, small_probes: bool) -> DataFrame:
+    def _search_kernel(self, p, s, probe_keys, pool, carry, max_shipped: int) -> DataFrame:
         """Nearest pool row per probe with the NumPy pair kernel.
 
         With a small probe side it is shipped to every task (a broadcast of
@@ -457,14 +458,18 @@ class PoolIndex:
         ])
         dim = self.dim
 
+        # At most ``max_shipped`` probe rows are shipped; one more row read
+        # means the probe side is too big for that.
+        pdf = pk.limit(max_shipped + 1).toPandas() if max_shipped > 0 else None
+        small_probes = pdf is not None and len(pdf) <= max_shipped
         if small_probes:
-            pdf = pk.toPandas()
             if len(pdf) == 0:
                 return self._empty_result(spark, probe_keys, key_fields, id_type, carry, pool)
             d0 = dim or K.first_len(pdf["_v"])
             shipped = spark.sparkContext.broadcast(K.ship_probes(pdf, probe_keys, d0))
             partial = sk.mapInPandas(K.pool_scan(shipped, metric, d0), schema)
         else:
+            pk = pk.persist()
             probe_max = max([r[1] for r in pk.groupBy("_cell").count().collect()] or [0])
             pool_max = max(self.cell_sizes.values() or [0])
             nb = max(1, min(MAX_BUCKETS, math.ceil(pool_max / GROUP_ROWS)))
