@@ -1,12 +1,14 @@
 """Continuous ingestion: one current valid row per pixel, whatever the chunking.
 
 Each micro-batch is reduced to per-pixel states (newest arrival time, lowest
-and highest newest row; see :mod:`fewlabel.operators.cleaning`) and merged
-into a state table partitioned by a hash bucket of the pixel id. Only the
-buckets a batch touches are read, merged and rewritten (dynamic partition
-overwrite). The merge is a max/min, so it is order-independent and
-idempotent: late rows with an older arrival time never win, and a batch
-replayed after a restart from the streaming checkpoint changes nothing.
+and highest newest row; see :mod:`fewlabel.operators.cleaning`) and appended
+to a state table partitioned by a hash bucket of the pixel id, so a batch
+costs its own size, not the size of the table. Reading the table merges the
+appended states with the same max/min aggregation (partial, map-side), and
+every ``compact_every`` batches the table is rewritten as one merged state
+per pixel. The merge is associative, commutative and idempotent: late rows
+with an older arrival time never win, and a batch replayed after a restart
+from the streaming checkpoint changes nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from fewlabel.session import checkpoint_root
 from fewlabel.sources.sinks import write_partitioned
 
 BUCKETS = 64
+# Batches between rewrites of the state table into one state per pixel.
+COMPACT_EVERY = 16
 
 
 def bucket_of(id_col: str = "details_id", buckets: int = BUCKETS) -> F.Column:
@@ -43,25 +47,39 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def merge_into_state(spark: SparkSession, batch: DataFrame, state_path: str, buckets: int = BUCKETS) -> None:
-    """Merge raw rows into the bucketed state table at ``state_path``."""
+def append_state(batch: DataFrame, state_path: str, buckets: int = BUCKETS) -> None:
+    """Append the per-pixel states of raw rows to the state table."""
     incoming = sample_state(batch).withColumn("bucket", bucket_of(buckets=buckets))
-    incoming = incoming.checkpoint(eager=True)
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]  # at most `buckets`
-    if not touched:
+    incoming.write.mode("append").partitionBy("bucket").parquet(state_path)
+
+
+def compact_state(spark: SparkSession, state_path: str, buckets: int = BUCKETS) -> None:
+    """Rewrite the state table as one merged state per pixel."""
+    if not _table_exists(spark, state_path):
         return
-    if _table_exists(spark, state_path):
-        existing = spark.read.parquet(state_path).where(F.col("bucket").isin(touched))
-        merged = merge_states(existing.drop("bucket"), incoming.drop("bucket")).withColumn(
-            "bucket", bucket_of(buckets=buckets)
-        )
-    else:
-        merged = incoming
+    merged = merge_states(spark.read.parquet(state_path).drop("bucket")).withColumn(
+        "bucket", bucket_of(buckets=buckets)
+    )
     # Cut lineage from the files about to be replaced before overwriting them.
     merged = merged.checkpoint(eager=True)
     write_partitioned(merged, state_path, ["bucket"])
 
 
+def merge_into_state(
+    spark: SparkSession,
+    batch: DataFrame,
+    state_path: str,
+    buckets: int = BUCKETS,
+    batch_id: int = 0,
+    compact_every: int = COMPACT_EVERY,
+) -> None:
+    """Merge raw rows into the state table at ``state_path``: append their
+    states, and compact after every ``compact_every``-th batch."""
+    append_state(batch, state_path, buckets)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact_state(spark, state_path, buckets)
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     state: str
@@ -75,6 +93,7 @@ def ingest_stream(
     *,
     max_files_per_trigger: int | None = None,
     buckets: int = BUCKETS,
+    compact_every: int = COMPACT_EVERY,
 ) -> Ingested:
     """Process every file available under ``source_path`` and return the
     clean rows and quarantine of the resulting state.
@@ -94,7 +113,9 @@ def ingest_stream(
     else:
         stream = reader.parquet(source_path)
     query = (
-        stream.writeStream.foreachBatch(lambda df, _batch_id: merge_into_state(spark, df, paths.state, buckets))
+        stream.writeStream.foreachBatch(
+            lambda df, batch_id: merge_into_state(spark, df, paths.state, buckets, batch_id, compact_every)
+        )
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -107,4 +128,4 @@ def current_state(spark: SparkSession, state_path: str) -> Ingested:
     if not _table_exists(spark, state_path):
         empty = spark.createDataFrame([], RAW_SCHEMA)
         return split_classified(classify_state(sample_state(empty)))
-    return split_classified(classify_state(spark.read.parquet(state_path).drop("bucket")))
+    return split_classified(classify_state(merge_states(spark.read.parquet(state_path).drop("bucket"))))

@@ -89,10 +89,13 @@ def test_upsert_law_and_idempotence(spark, raw):
     assert got[11]["label"] == 1
 
 
-def test_stream_in_chunks_equals_batch(spark, raw):
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_stream_in_chunks_equals_batch(spark, raw, compact_every):
     src = tempfile.mkdtemp(prefix="stream-src-")
-    # Several files, each a chunk, with the late rows in the last chunk.
-    for k, part in enumerate([raw.where(F.col("details_id") % 3 == k) for k in range(3)]):
+    # Several files, each a chunk; rows of one pixel fall into different
+    # chunks, so states appended by different batches must be merged.
+    chunk = F.pmod(F.xxhash64(*[F.col(c) for c in raw.columns]), F.lit(3))
+    for k, part in enumerate([raw.where(chunk == k) for k in range(3)]):
         part.write.parquet(os.path.join(src, f"chunk{k}"))
     files = []
     for k in range(3):
@@ -102,12 +105,13 @@ def test_stream_in_chunks_equals_batch(spark, raw):
                 os.rename(os.path.join(d, f), os.path.join(src, f"c{k}-{f}"))
     base = tempfile.mkdtemp(prefix="stream-out-")
     paths = StreamPaths(f"{base}/state", f"{base}/ck")
-    got = ingest_stream(spark, src, paths, max_files_per_trigger=1).clean
+    got = ingest_stream(spark, src, paths, max_files_per_trigger=1, compact_every=compact_every).clean
     want = C.clean_rows(raw)
     key = lambda df: sorted(map(repr, df.select(*C.CLEAN_COLUMNS).orderBy("details_id").collect()))
     assert key(got) == key(want)
     # A restart with nothing new changes nothing.
-    assert key(ingest_stream(spark, src, paths, max_files_per_trigger=1).clean) == key(want)
+    again = ingest_stream(spark, src, paths, max_files_per_trigger=1, compact_every=compact_every).clean
+    assert key(again) == key(want)
 
 
 def test_schema_mismatch_fails(spark, tmp_path):
