@@ -206,3 +206,33 @@ def test_grid_strategy_agrees_with_brute_force(spark, monkeypatch):
     assert set(got) == set(want)
     for k, (d, j) in want.items():
         assert got[k][1] == j and abs(got[k][0] - d) < 1e-9
+
+
+def test_user_metric_salted_join_agrees_with_brute_force(spark):
+    """A user metric with the probe side over the broadcast limit takes the
+    salted (cell, bucket) shuffle join."""
+    rng = np.random.default_rng(9)
+    pool = rng.normal(size=(200, 5))
+    pool[3] = pool[4]
+    probes = rng.normal(size=(30, 5))
+    p, q = _frames(spark, probes, pool)
+    m = custom_metric(lambda a, b: D.chebyshev(a, b, 5), "chebyshev")
+    idx = PoolIndex.build(q, m, dim=5, rows_per_cell=25)
+    got = {r["probe_id"]: (r["distance"], r["source_id"]) for r in idx.search(p, ["probe_id"], broadcast_bytes=0).collect()}
+    want = _brute(probes, pool, "chebyshev")
+    assert set(got) == set(want)
+    for k, (d, j) in want.items():
+        assert got[k][1] == j and abs(got[k][0] - d) < 1e-12
+
+
+def test_broadcast_limit_follows_the_session(spark):
+    from fewlabel.operators.neighbors import _broadcast_limit
+
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    try:
+        for value, want in [("10MB", 10 << 20), ("1g", 1 << 30), ("2048", 2048), ("-1", 0)]:
+            spark.conf.set(key, value)
+            assert _broadcast_limit(spark) == want
+    finally:
+        spark.conf.set(key, before)
