@@ -21,10 +21,16 @@ from fewlabel.schema import FEATURE_COLUMNS, WANTED_CROPS
 REASONS = ("conflict", "no_label", "no_domain", "incomplete")
 
 
+# White space as in Java and SQL regular expressions (the class \s): space,
+# tab, line feed, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
+
+
 def trimmed(col: Column | str) -> Column:
-    """The string with leading and trailing white space removed."""
+    """The string with leading and trailing white space removed (a plain
+    character trim, cheaper per row than a regular expression)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def domain_key(col: Column | str) -> Column:

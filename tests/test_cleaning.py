@@ -124,3 +124,10 @@ def test_schema_mismatch_fails(spark, tmp_path):
 def test_real_tables_one_row_per_pixel(spark, odd):
     clean = C.clean_rows(read_raw_samples(spark, os.path.join(odd, "crop_samples.parquet")))
     assert clean.count() == clean.select("details_id").distinct().count()
+
+
+def test_trimmed_removes_only_outer_white_space(spark):
+    values = [" Kansas ", "\tNorth Dakota\r\n", "\x0bIowa\x0c", "   ", "", None, "New  York", " Ohio"]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r[0] for r in df.select(C.trimmed("s")).collect()]
+    assert got == ["Kansas", "North Dakota", "Iowa", "", "", None, "New  York", " Ohio"]
