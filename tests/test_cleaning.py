@@ -127,7 +127,8 @@ def test_real_tables_one_row_per_pixel(spark, odd):
 
 
 def test_trimmed_removes_only_outer_white_space(spark):
-    values = [" Kansas ", "\tNorth Dakota\r\n", "\x0bIowa\x0c", "   ", "", None, "New  York", " Ohio"]
+    values = [" Kansas ", "\tNorth Dakota\r\n", "\x0bIowa\x0c", "   ", "", None, "New  York", "\xa0Ohio"]
+    # A no-break space is not in the white space class, so it stays.
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(C.trimmed("s")).collect()]
-    assert got == ["Kansas", "North Dakota", "Iowa", "", "", None, "New  York", " Ohio"]
+    assert got == ["Kansas", "North Dakota", "Iowa", "", "", None, "New  York", "\xa0Ohio"]
