@@ -8,12 +8,13 @@ active-learning curve built on it has fixed acquisitions and scores.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fewlabel.functions.literals import sql_double
+
 
 @dataclass
 class Centroids:
@@ -39,7 +40,7 @@ class Centroids:
 
         def sq(center):
             return " + ".join(
-                f"(({f}[{i}] - {_double(v)}) * ({f}[{i}] - {_double(v)}))" for i, v in enumerate(center)
+                f"(({f}[{i}] - {sql_double(v)}) * ({f}[{i}] - {sql_double(v)}))" for i, v in enumerate(center)
             )
 
         return F.expr("array(" + ", ".join(sq(c) for c in self.centers) + ")")
@@ -62,12 +63,3 @@ class Centroids:
         pos = F.array_position(F.col("_d"), F.array_min(F.col("_d")))
         return tmp.withColumn(out, F.element_at(lab, pos.cast("int"))).drop("_d")
 
-
-def _double(v: float) -> str:
-    """A SQL double literal that parses back to exactly ``v``."""
-    v = float(v)
-    if math.isnan(v):
-        return "CAST('NaN' AS DOUBLE)"
-    if math.isinf(v):
-        return "CAST('Infinity' AS DOUBLE)" if v > 0 else "CAST('-Infinity' AS DOUBLE)"
-    return f"({v!r}D)"

@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from fewlabel.functions import distance as D
+from fewlabel.functions.literals import double_matrix
 from fewlabel.operators import pair_kernel as K
 from fewlabel.operators.pair_kernel import KERNEL_METRICS
 
@@ -104,10 +105,6 @@ def custom_metric(fn: PairFn, name: str = "custom", triangle: bool = True) -> Me
     return Metric(name, pair, triangle)
 
 
-def _literal_matrix(rows) -> Column:
-    return F.array(*[F.array(*[F.lit(float(v)) for v in r]) for r in rows])
-
-
 @dataclass
 class PoolIndex:
     """Cells over a pool, reusable while rows are taken out of the pool."""
@@ -194,7 +191,7 @@ class PoolIndex:
                 K.pivot_cells(shipped, "l2" if cosine else m.name, vector, len(pivot_index[0])), out
             )
         elif n_cells:
-            P = _literal_matrix(pivot_index)
+            P = double_matrix(pivot_index)
             dists = F.transform(P, lambda p: index_pair(index_feats, p, None))
             nearest = F.array_min(dists)
             cell = F.array_position(dists, nearest).cast("int") - 1
@@ -265,12 +262,12 @@ class PoolIndex:
         if m.name == "cosine":
             qi = F.col("_qu")
             qn = F.transform(qi, lambda x: -x)
-            Pi = _literal_matrix(self.pivot_index_vectors)
+            Pi = double_matrix(self.pivot_index_vectors)
             d_pos = F.transform(Pi, lambda p: D.l2(qi, p))
             d_neg = F.transform(Pi, lambda p: D.l2(qn, p))
             true_d = F.transform(Pi, lambda p: D.abs_cosine_distance_of_units(qi, p))
         else:
-            Pi = _literal_matrix(self.pivot_index_vectors)
+            Pi = double_matrix(self.pivot_index_vectors)
             d_pos = F.transform(Pi, lambda p: m.pair(q, p, None))
             d_neg = None
             true_d = d_pos

@@ -85,3 +85,13 @@ def test_resolve_pool_modes(spark):
     rows = spark.createDataFrame([(1, "Kansas"), (2, "North Dakota"), (3, "north dakota"), (4, "Iowa")], "details_id long, domain string")
     got = {r[0]: (r[1], r[2]) for r in resolve_pool(runs, rows).collect()}
     assert got == {1: ("t2t", None), 2: ("s2t_all", 3), 3: ("s2t_domain", 2), 4: ("invalid", 0), 5: ("t2t", None), 6: ("invalid", None)}
+
+
+def test_double_literals_round_trip_exactly(spark):
+    from fewlabel.functions.literals import double_matrix
+
+    rows = [[0.1, -2.5e-300, 1e308, 1 / 3], [float("inf"), float("-inf"), -0.0, 123456789.123456789]]
+    got = spark.range(1).select(double_matrix(rows).alias("m")).first()["m"]
+    assert [list(r) for r in got] == rows
+    nan = spark.range(1).select(double_matrix([[float("nan")]]).alias("m")).first()["m"][0][0]
+    assert nan != nan
