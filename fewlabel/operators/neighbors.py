@@ -20,8 +20,14 @@ Absolute-cosine distance ``1 - |cos|`` is not a metric, but it equals
 ``min(|q̂ - x̂|², |q̂ + x̂|²) / 2`` for unit vectors, so its cells are built in
 the Euclidean space of unit vectors and bounded with both signs of ``q̂``.
 
-Everything that reaches the driver is bounded by the number of cells:
-pivot vectors and cell radii.
+Pair distances of the built-in metrics are computed by the NumPy kernel of
+:mod:`fewlabel.operators.pair_kernel` inside tasks; a user metric is a Spark
+expression evaluated on joined pairs. Either way the probe side is shipped
+to every task only below the session's broadcast threshold (checked by a
+bounded read), and otherwise shuffled on a grid of cells and buckets.
+
+What reaches the driver is bounded: pivot vectors, cell radii and sizes,
+and a probe side under the broadcast threshold.
 """
 
 from __future__ import annotations
