@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from fewlabel.functions import distance as D
 from fewlabel.operators.neighbors import PoolIndex, custom_metric, nearest
