@@ -199,10 +199,31 @@ def group_pairs(metric: str, dim: int | None, keys: list[str], names: list[str])
     return run
 
 
+def _nearest_pivot(metric: str, x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Index of each row's nearest pivot. For Euclidean distance one matrix
+    product ranks the pivots (|x|^2 + |p|^2 - 2 x.p, the row term dropped);
+    other metrics compare exact distances."""
+    if metric == "l2":
+        return ((pivots * pivots).sum(axis=1)[None, :] - 2.0 * (x @ pivots.T)).argmin(axis=1)
+    return _distances(metric, x, pivots).argmin(axis=1)
+
+
+def _row_distances(metric: str, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Distance of each row of ``x`` to the same row of ``y``, summed in
+    element order."""
+    diff = x[:, 0] - y[:, 0]
+    square = metric == "l2"
+    acc = diff * diff if square else np.abs(diff)
+    for k in range(1, x.shape[1]):
+        diff = x[:, k] - y[:, k]
+        acc += diff * diff if square else np.abs(diff)
+    return np.sqrt(acc) if square else acc
+
+
 def pivot_cells(shipped, metric: str, vector: str, dim: int):
-    """``mapInPandas`` function: each row's nearest pivot (the first on
-    ties) as ``_cell`` and its distance as ``_r``; other columns pass
-    through. ``shipped`` holds the pivot matrix."""
+    """``mapInPandas`` function: each row's nearest pivot as ``_cell`` and
+    its exact distance to that pivot as ``_r``; other columns pass through.
+    ``shipped`` holds the pivot matrix."""
 
     def run(batches):
         pivots = shipped.value
@@ -210,9 +231,10 @@ def pivot_cells(shipped, metric: str, vector: str, dim: int):
             n = len(pdf)
             if n:
                 x, _ = to_matrix(pdf[vector], np.zeros(n, bool), dim)
-                d = _distances(metric, x, pivots)
-                cell = d.argmin(axis=1)
-                r = d[np.arange(n), cell]
+                cell = _nearest_pivot(metric, x, pivots)
+                # The radius needs the exact distance to the chosen pivot
+                # only; any choice of cell keeps the pruning exact.
+                r = _row_distances(metric, x, pivots[cell])
             else:
                 cell, r = np.zeros(0, np.int64), np.zeros(0)
             pdf["_cell"] = cell.astype("int32")
