@@ -50,7 +50,7 @@ def mask(names: Sequence[str], rules: Sequence[QualityRule] = RULES) -> int:
     return sum(1 << at[n] for n in set(names))
 
 
-def _windows(w: Column) -> Column:
+def windows(w: Column) -> Column:
     """One hash per window of ``WINDOW`` words; none for shorter texts."""
     n = F.size(w)
     starts = F.sequence(F.lit(0), F.greatest(n - WINDOW, F.lit(0)))
@@ -58,13 +58,13 @@ def _windows(w: Column) -> Column:
     return F.slice(at, 1, F.greatest(n - WINDOW + 1, F.lit(0)))
 
 
-def _covered(windows: Column) -> Column:
+def _covered(hashes: Column) -> Column:
     """Words that lie in a window which occurs more than once in its text.
 
     The windows are sorted by hash, so equal ones are neighbours; the starts of
     those, in text order, each add the words that the one before left open.
     """
-    by_hash = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    by_hash = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
     def repeated(s: Column) -> Column:
         same = lambda e, j: F.get(s, j)["h"] == e["h"]
@@ -90,7 +90,7 @@ def measure(docs: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id"
     staged = (
         docs.select(*keep, body.alias("_text"), words(F.col(text)).alias("_words"), lines.alias("_lines"))
         .withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
-        .withColumn("_windows", _windows(F.col("_hashes")))
+        .withColumn("_windows", windows(F.col("_hashes")))
     )
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
     counts = {

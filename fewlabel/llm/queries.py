@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fewlabel.llm import quality_ledger, token_counts, url_rules
-from fewlabel.llm.common import table
+from fewlabel.llm import pii, quality_ledger, rule_ensemble, token_counts, toxicity, url_rules
+from fewlabel.llm.common import stored, table
 from fewlabel.session import work_path
 
 
@@ -22,6 +22,17 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out() -> Column:
+    """True for the fifth of the documents whose labels no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """doc_id and one 0/1 label of the rows that models may learn from."""
+    rows = table(spark, folder, "labels").where(~held_out() & F.col(name).isNotNull())
+    return rows.groupBy("doc_id").agg(F.max(name).alias(name))
+
+
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     counts = token_counts.count_tokens(
@@ -45,3 +56,31 @@ def rate_document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), "kept", "failures",
     )
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is of good quality, by weighted rules over its statistics."""
+    r = rule_ensemble
+    stats = stored(r.statistics(table(spark, folder, "documents")), "statistics")
+    model = r.fit_rules(stats.join(training_labels(spark, folder, "quality"), "doc_id"), "quality")
+    score = model.score(list(r.STATISTICS))
+    return stats.select("doc_id", held_out().alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in every document, counted by kind and written out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = stored(pii.candidates(docs).drop("text"), "pii_candidates")
+    spans = pii.chosen(F.col("strict"), F.col("proposals"), pii.fit_selector(found))
+    count = lambda kind: F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *(count(k) for k in pii.STRICT), F.sha2(pii.written(F.col("strict")), 256).alias("base_sha256"),
+        pii.written(spans).alias("spans"),
+    )
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is toxic, by weak supervision and a linear model."""
+    docs = table(spark, folder, "documents")
+    scored = toxicity.fit_toxicity(docs, training_labels(spark, folder, "toxic")).score(docs)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
