@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fewlabel.llm import pii, quality_ledger, rule_ensemble, token_counts, toxicity, url_rules
+from fewlabel.llm import mixing, packing, pii, quality_ledger, rule_ensemble, token_counts, toxicity, url_rules
 from fewlabel.llm.common import stored, table
 from fewlabel.session import work_path
 
@@ -84,3 +84,32 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     scored = toxicity.fit_toxicity(docs, training_labels(spark, folder, "toxic")).score(docs)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+    m = mixing
+    rows = stored(m.sized(table(spark, folder, "documents"), F.array("source")), "sizes")
+    sizes = m.source_sizes(rows)
+    targets = m.share_targets(sizes, (5, 2, 1), repeats=3)
+    mix = m.plan_mix(rows, targets)
+    source = F.get("sources", F.lit(0))
+    of = lambda values, kind: _by_source(source, values).cast(kind)
+    return rows.select(
+        "doc_id", "size", of(sizes, "long").alias("source_size"), of(targets, "double").alias("target"),
+        (F.col("size") * mix.copies(F.col("sources"), F.col("size"), F.col("doc_id"))).cast("long").alias("taken"),
+    )
+
+
+def _by_source(source: Column, values: dict) -> Column:
+    """The value of each document's source."""
+    found = F.lit(None)
+    for name, value in values.items():
+        found = F.when(source.eqNullSafe(F.lit(name)), F.lit(value)).otherwise(found)
+    return found
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 4096 tokens."""
+    pieces = packing.cut_pieces(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packing.pack(stored(pieces, "pieces"))
