@@ -10,6 +10,7 @@ stored table. The emptiest sequences of all shards are packed again together.
 
 from __future__ import annotations
 
+import json
 import random
 import re
 import zlib
@@ -23,39 +24,91 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fewlabel.llm.common import stored, worker_memo
+from fewlabel.llm.token_counts import byte_letters
 
 GAP = re.compile(r"[\x20\t\n\r]+")
+#: Characters that str.split takes for white space and tokenizers do not.
+SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Marks at the end of a word that tokenizers split from its letters.
+MARKS = ".,;:!?#$%&*|"
 MEMO_WORDS = 400_000
 END_OF_TEXT = 1
 PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
-def load_encoder(spec: str, memo: dict):
+def word_encoder(spec: dict):
+    """Token ids of lower-case words of Latin letters, many at a time; None if the file does not fit.
+
+    For byte-level BPE with word ends whose ids follow the order of its merges.
+    A byte that no letter uses closes each word, so that the same merges run in
+    a faster encoder. Takes words, gives their ids as little-endian bytes.
+    """
+    model = spec["model"]
+    vocab, end = model["vocab"], model.get("end_of_word_suffix")
+    added = {t["content"] for t in spec["added_tokens"]}
+    ids = [vocab.get("".join(m.split(" ") if isinstance(m, str) else m)) for m in model["merges"]]
+    if model["type"] != "BPE" or not end or model.get("dropout") or ids != sorted(ids, key=lambda i: (i is None, i)):
+        return None
+    import tiktoken
+
+    letters, ranks = byte_letters(), {}
+    for t, i in vocab.items():
+        if t not in added:
+            core, closed = (t[: -len(end)], b"\0") if t.endswith(end) else (t, b"")
+            ranks.setdefault(bytes(letters[c] for c in core) + closed, i)
+    closing = np.zeros(max(vocab.values()) + 1, dtype=bool)
+    closing[[i for b, i in ranks.items() if len(b) > 1 and b.endswith(b"\0")]] = True
+    e = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(words: list[str]) -> list[bytes]:
+        found = np.array(e.encode_ordinary("\0".join(words) + "\0"), dtype="<u4")
+        ends = (np.flatnonzero(closing[found]) + 1) * 4
+        data = found.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+
+    return encode
+
+
+def load_encoder(spec: str):
     """A function from a text to its token ids as little-endian bytes.
 
-    For tokenizers whose pre-tokenizer drops white space: a text's ids are those
-    of its words in order, so each frequent word is encoded once per worker.
-    Special strings inside a text count as the library's default has it.
+    For tokenizers that drop white space and split letters from punctuation: a
+    text's ids are those of its words in order, so each frequent word is encoded
+    once per worker. Special strings inside a text count as the library's
+    default has it.
     """
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_str(spec)
     t.no_truncation()
     t.no_padding()
-    ids = lambda word: np.array(t.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    fast = word_encoder(json.loads(spec))
+    whole = lambda word: np.array(t.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    memo: dict[str, bytes] = {}
+
+    def learn(words: set[str]) -> None:
+        plain: dict[str, list[tuple[str, str]]] = {}
+        for w in words:
+            core = w.rstrip(MARKS)
+            if fast and core.isalpha() and max(core) < "\u0100":
+                plain.setdefault(core.lower(), []).append((w, w[len(core) :]))
+            else:
+                memo[w] = whole(w)
+        if plain:
+            for b, forms in zip(fast(list(plain)), plain.values()):
+                for w, tail in forms:
+                    if tail and tail not in memo:
+                        memo[tail] = whole(tail)
+                    memo[w] = b + memo[tail] if tail else b
 
     def encode(text: str) -> bytes:
         if len(memo) > MEMO_WORDS:
             memo.clear()
-        out = []
-        for w in GAP.split(text):
-            b = memo.get(w)
-            if b is None:
-                b = ids(w)
-                if len(w) < 40:
-                    memo[w] = b
-            out.append(b)
-        return b"".join(out)
+        words = GAP.split(text) if SEPARATORS.search(text) else text.split()
+        unknown = {w for w in set(words) if w not in memo}
+        if unknown:
+            learn(unknown)
+        return b"".join([memo[w] for w in words])
 
     return encode
 
@@ -77,7 +130,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, size: int = 4096, text: str = "t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = worker_memo("packing")
         if memo.get("spec") != shipped.value:
-            memo |= {"spec": shipped.value, "encode": load_encoder(shipped.value, {})}
+            memo |= {"spec": shipped.value, "encode": load_encoder(shipped.value)}
         for b in batches:
             rows: list[tuple] = []
             for i, t in enumerate(b.column(b.num_columns - 1).to_pylist()):

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fewlabel.llm import mixing, packing, pii, quality_ledger, rule_ensemble, token_counts, toxicity, url_rules
+from fewlabel.llm import mixing, near_vectors, ngram_join, packing, pii, quality_ledger, rule_ensemble, token_counts, toxicity, url_rules
 from fewlabel.llm.common import stored, table
 from fewlabel.session import work_path
 
@@ -113,3 +113,14 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
     pieces = packing.cut_pieces(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return packing.pack(stored(pieces, "pieces"))
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of every document under shingle similarity, named by its smallest doc_id."""
+    return ngram_join.similarity_classes(table(spark, folder, "documents"))
+
+
+def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and class of every vector at a cosine of 0.95; the first of each class is kept."""
+    found = near_vectors.near_duplicates(table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -36,7 +36,7 @@ def _byte_level(spec: dict) -> bool:
     )
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a byte-level vocabulary."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in set(shown)]
@@ -60,7 +60,7 @@ def load_counter(content: bytes, kind: str):
         # The same merges and split in a faster encoder; ranks are the ids.
         import tiktoken
 
-        letters = _byte_letters()
+        letters = byte_letters()
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in added}
         e = tiktoken.Encoding("cached", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added)
