@@ -210,11 +210,11 @@ def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sets = [shingle_set(t) for t in b.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array([counts(s).tobytes() for s in sets]), pa.array([s.tobytes() for s in sets])],
-                names=["node", "counts", "shingles"],
-            )
+            # A repeated key may bring a text of another set along.
+            each = ((n, shingle_set(t)) for n, t in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
+            rows = [(n, counts(s).tobytes(), s.tobytes()) for n, s in each if len(s) and set_id(s) == n]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["node", "counts", "shingles"])
 
     sets = stored(texts.mapInArrow(read, "node long, counts binary, shingles binary").dropDuplicates(["node"]), "sets")
     # Similar sets mostly share their min-hash. In each block nodes are ordered by it, and

@@ -86,13 +86,21 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+def plan_source_mix(docs: DataFrame) -> tuple[DataFrame, dict, dict, mixing.Mix]:
+    """The mix whose sources weigh 5, 2 and 1 in turn, with up to three copies of a document.
+
+    Returns the sized documents, the sizes and targets of the sources, and the mix.
+    """
     m = mixing
-    rows = stored(m.sized(table(spark, folder, "documents"), F.array("source")), "sizes")
+    rows = stored(m.sized(docs, F.array("source")), "sizes")
     sizes = m.source_sizes(rows)
     targets = m.share_targets(sizes, (5, 2, 1), repeats=3)
-    mix = m.plan_mix(rows, targets)
+    return rows, sizes, targets, m.plan_mix(rows, targets)
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mix takes, repeats counted."""
+    rows, sizes, targets, mix = plan_source_mix(table(spark, folder, "documents"))
     source = F.get("sources", F.lit(0))
     of = lambda values, kind: _by_source(source, values).cast(kind)
     return rows.select(
