@@ -101,10 +101,10 @@ class Mix:
         n = F.lit(0)
         drawn = draw(key, self.seed)
         for pattern, (whole, ranges) in self.plan.items():
-            more = F.lit(False)
+            copies = F.lit(whole)
             for start, stop, limit in ranges:
-                more = more | ((drawn >= start) & (drawn < stop) & (size <= limit))
-            n = F.when(_text(sources) == _written(pattern), F.lit(whole) + F.when(more, 1).otherwise(0)).otherwise(n)
+                copies = copies + ((drawn >= start) & (drawn < stop) & (size <= limit)).cast("int")
+            n = F.when(_text(sources) == _written(pattern), copies).otherwise(n)
         return n
 
 
@@ -139,8 +139,10 @@ def plan_mix(rows: DataFrame, targets: dict[str | None, float], key: str = "doc_
 
     Only sums by pattern reach the driver. The documents that get one more copy
     are those whose seeded number lies below a stop. The first one that no
-    longer fits is passed over, and two more ranges fill the gap with smaller
-    documents. Documents without words are always taken once.
+    longer fits is passed over, and further ranges fill the gap with smaller
+    documents until it is under a thousandth of the pattern's words. Where none
+    are left, small ones are taken once more, within ``repeats``. Documents
+    without words are always taken once.
     """
     capacity = {tuple(r["sources"]): r["size"] for r in rows.groupBy("sources").agg(F.sum("size").alias("size")).collect()}
     flow = route(capacity, {s: round(t) for s, t in targets.items()}, repeats)
@@ -148,13 +150,17 @@ def plan_mix(rows: DataFrame, targets: dict[str | None, float], key: str = "doc_
     need = {p: flow[p] - whole[p] * size for p, size in capacity.items() if size and whole[p] < repeats}
     numbered = rows.select(_text(F.col("sources")).alias("pattern"), "size", draw(F.col(key), seed).alias("drawn"))
     ranges: dict[Pattern, list[tuple[int, int, int]]] = {p: [] for p in capacity}
-    start = dict.fromkeys(need, 0)
-    for _ in range(3):
-        limit = {p: capacity[p] if not ranges[p] else n for p, n in need.items() if n > 0}
+    start, laps = dict.fromkeys(need, 0), {p: whole[p] + 1 for p in need}
+    for _ in range(8):
+        limit = {p: n if ranges[p] else capacity[p] for p, n in need.items() if 1000 * n > flow[p] and start[p] < 1 << 32}
+        if not limit:
+            break
         for p, (stop, got) in _stops(numbered, limit, start, need).items():
             ranges[p].append((start[p], stop, limit[p]))
             start[p] = stop + 1
             need[p] -= got
+            if stop == 1 << 32 and laps[p] < repeats:
+                start[p], laps[p] = 0, laps[p] + 1
     return Mix({p: (whole[p], tuple(ranges[p])) for p in capacity}, seed)
 
 
