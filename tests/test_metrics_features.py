@@ -95,3 +95,10 @@ def test_double_literals_round_trip_exactly(spark):
     assert [list(r) for r in got] == rows
     nan = spark.range(1).select(double_matrix([[float("nan")]]).alias("m")).first()["m"][0][0]
     assert nan != nan
+
+
+def test_k_best_ranks_infinite_features_last(spark):
+    rows = [(c, [float("inf") if i == 0 else float(i), c + i / 10]) for c in (1, 2) for i in range(5)]
+    df = spark.createDataFrame(rows, "label long, features array<double>")
+    assert [r["feature_index"] for r in FT.select_k_best(df, 1, 2).collect()] == [1]
+    assert FT.select_k_best(df, 2, 2).collect()[1]["f_score"] is None
