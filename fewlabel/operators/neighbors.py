@@ -101,9 +101,10 @@ def metric_by_name(name) -> Metric:
     return Metric(key, D.PAIR_DISTANCES[key], True)
 
 
-def custom_metric(fn: PairFn, name: str = "custom", triangle: bool = True) -> Metric:
-    """Wrap a user distance ``fn(a, b) -> Column``. With ``triangle=False``
-    nothing is pruned and every probe is compared with every pool row."""
+def custom_metric(fn: PairFn, name: str = "custom", triangle: bool = False) -> Metric:
+    """Wrap a user distance ``fn(a, b) -> Column``. Every probe is compared with
+    every pool row, unless ``triangle=True`` promises that the distance obeys
+    the triangle inequality, which lets the search rule out cells."""
 
     def pair(a, b, dim=None):
         return fn(a, b)

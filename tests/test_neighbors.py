@@ -87,7 +87,7 @@ def test_agrees_with_brute_force(spark, metric):
     pool[20] = 0.0
     probes = np.vstack([centers[i % 5] + rng.normal(size=6) * 2 for i in range(40)])
     p, q = _frames(spark, probes, pool)
-    m = custom_metric(lambda a, b: D.chebyshev(a, b, 6), "chebyshev") if metric == "chebyshev" else metric
+    m = custom_metric(lambda a, b: D.chebyshev(a, b, 6), "chebyshev", triangle=True) if metric == "chebyshev" else metric
     got = {r["probe_id"]: (r["distance"], r["source_id"]) for r in nearest(p, q, m, dim=6, rows_per_cell=20).collect()}
     want = _brute(probes, pool, metric)
     assert set(got) == set(want)
@@ -215,7 +215,7 @@ def test_user_metric_salted_join_agrees_with_brute_force(spark):
     pool[3] = pool[4]
     probes = rng.normal(size=(30, 5))
     p, q = _frames(spark, probes, pool)
-    m = custom_metric(lambda a, b: D.chebyshev(a, b, 5), "chebyshev")
+    m = custom_metric(lambda a, b: D.chebyshev(a, b, 5), "chebyshev", triangle=True)
     idx = PoolIndex.build(q, m, dim=5, rows_per_cell=25)
     got = {r["probe_id"]: (r["distance"], r["source_id"]) for r in idx.search(p, ["probe_id"], broadcast_bytes=0).collect()}
     want = _brute(probes, pool, "chebyshev")
