@@ -34,6 +34,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
+def merged_components(known: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``known`` after further ``links``, whose nodes may be new.
+
+    Only links between components are searched, which are far fewer than those inside.
+    """
+    for end in ("a", "b"):
+        at = known.select(F.col("node").alias(end), F.col("component").alias("_at"))
+        links = links.join(at, end, "left").withColumn(end, F.coalesce("_at", end)).drop("_at")
+    upper = connected_components(links)
+    moved = upper.select(F.col("node").alias("component"), F.col("component").alias("_to"))
+    old = known.join(moved, "component", "left").select("node", F.coalesce("_to", "component").alias("component"))
+    return old.unionByName(upper.join(known.select("node"), "node", "left_anti"))
+
+
 def _down(links: DataFrame) -> DataFrame:
     """Links from the larger to the smaller node, without loops."""
     return links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))

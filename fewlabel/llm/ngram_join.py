@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fewlabel.llm.common import stored
-from fewlabel.llm.components import connected_components
+from fewlabel.llm.components import connected_components, merged_components
 from fewlabel.llm.shingles import mix, shingle_set
 
 GROUPS = 64
@@ -200,7 +200,8 @@ def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id")
     rows = stored(_sets(docs, key), "shingle_sets")
     filed = _filed(docs.select(text)).groupBy("key", "node").agg(F.first("least").alias("least"))
     by_key = Window.partitionBy("key")
-    before = F.lag("node").over(by_key.orderBy("least", "node"))
+    first = F.min("node").over(Window.partitionBy("key", "least"))
+    before = F.when(F.col("node") == first, F.lag("node").over(by_key.orderBy("least", "node"))).otherwise(first)
     beside = filed.select("key", "node", before.alias("before"), (F.count("*").over(by_key) > 1).alias("many"))
     blocks = stored(beside.where("many").drop("many"), "blocks")
 
@@ -217,17 +218,17 @@ def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id")
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["node", "counts", "shingles"])
 
     sets = stored(texts.mapInArrow(read, "node long, counts binary, shingles binary").dropDuplicates(["node"]), "sets")
-    # Similar sets mostly share their min-hash. In each block nodes are ordered by it, and
-    # each is compared with the node that stands before it in most of its blocks.
+    # Similar sets mostly share their min-hash. In each block a node is compared with the
+    # first one of the same min-hash, and that one with the node before it. What most of
+    # its blocks name counts. Links then form stars, whose components are found quickly.
     met = blocks.where("before is not null").groupBy("node", "before").agg(F.count("*").alias("n"))
     pairs = met.groupBy("node").agg(F.max_by("before", F.struct("n", "before")).alias("b")).withColumnRenamed("node", "a")
-    links = _verified(pairs, sets)
+    found = connected_components(_verified(pairs, sets))
     # Then blocks that hold several components are searched: for the likeliest link of
     # each node, which joins most of what belongs together, and for all that is left.
     for likeliest in (True, False):
-        pairs = _cross_pairs(blocks, sets, connected_components(links), likeliest)
-        links = links.unionByName(_verified(stored(pairs.distinct(), "cross_pairs"), sets))
-    joined = connected_components(links)
-    labelled = rows.join(joined.withColumnRenamed("node", "_set"), "_set", "left").withColumn("_label", F.coalesce("component", "_set"))
+        pairs = _cross_pairs(blocks, sets, found, likeliest)
+        found = merged_components(found, _verified(stored(pairs.distinct(), "cross_pairs"), sets))
+    labelled = rows.join(found.withColumnRenamed("node", "_set"), "_set", "left").withColumn("_label", F.coalesce("component", "_set"))
     least = labelled.where("_label is not null").groupBy("_label").agg(F.min(key).alias("component_id"))
     return labelled.join(least, "_label", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))
