@@ -46,7 +46,7 @@ def predict_proba(spark: SparkSession, folder: str) -> DataFrame:
 
 def save_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on Kansas, save, load back and score Iowa with both models."""
-    train = wanted_rows(clean(spark, folder)).where(same_domain("domain", "Kansas") & F.col("label").isin(1, 5, 36))
+    train = clean(spark, folder).where(same_domain("domain", "Kansas") & F.col("label").isin(1, 5, 36))
     model = fit_forest(train.select("details_id", "label", "features"), ForestSettings(num_trees=100, seed=SEED), id_col="details_id")
     path = work_path(spark, "model")
     model.save(path)

@@ -100,4 +100,4 @@ def write_curve(spark: SparkSession, folder: str) -> DataFrame:
     long = sinks.unpivot_metrics(metrics_by_run_step(spark, folder))
     path = work_path(spark, "curves")
     sinks.write_curve(long, path)
-    return spark.read.parquet(path).select("run_id", "step", "metric", "score")
+    return sinks.read_back(spark, path, long)

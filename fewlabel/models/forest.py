@@ -5,9 +5,9 @@ MLlib takes the class count as the largest label + 1, so crop codes such as
 classes can arrive as a training set grows) and mapped back on prediction.
 The label list is part of the fitted model and is saved with it.
 
-Fits are deterministic for a seed: training rows are hash-partitioned into a
-fixed number of partitions and sorted by id before fitting, since a seeded
-forest depends on the partitioning of its input.
+Fits are deterministic for a seed: training rows are hash-partitioned by id
+into a number of partitions that follows from their count, and sorted by id,
+since a seeded forest depends on the partitioning of its input.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FIT_PARTITIONS = 8
+PARTITION_ROWS = 50_000  # training rows per fitting task
 MAX_DEPTH = 30  # MLlib's cap; deeper settings (50 or unlimited) map here
 
 
@@ -52,6 +52,7 @@ class Forest:
     model: RandomForestClassificationModel
     labels: list
     settings: ForestSettings = field(default_factory=ForestSettings)
+    label_type: str = "bigint"
 
     def _prepare(self, df: DataFrame, features: str) -> DataFrame:
         return df.withColumn("_vec", array_to_vector(F.col(features)))
@@ -65,7 +66,7 @@ class Forest:
 
     def predict(self, df: DataFrame, features: str = "features", out: str = "prediction") -> DataFrame:
         """Adds the predicted label (one of the training labels)."""
-        lab = F.array(*[F.lit(v) for v in self.labels])
+        lab = F.array(*[F.lit(v).cast(self.label_type) for v in self.labels])
         res = self.model.transform(self._prepare(df, features))
         mapped = F.element_at(lab, F.col("prediction").cast("int") + 1)
         return res.withColumn("_pred", mapped).drop("_vec", "rawPrediction", "probability", "prediction").withColumnRenamed(
@@ -76,7 +77,7 @@ class Forest:
         """Write the model and its label order under ``path``."""
         self.model.write().overwrite().save(f"{path}/model")
         spark = SparkSession.getActiveSession()
-        meta = {"labels": self.labels, "settings": self.settings.__dict__}
+        meta = {"labels": self.labels, "settings": self.settings.__dict__, "label_type": self.label_type}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
             f"{path}/labels"
         )
@@ -85,15 +86,17 @@ class Forest:
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         model = RandomForestClassificationModel.load(f"{path}/model")
         meta = json.loads(spark.read.text(f"{path}/labels").first()[0])
-        return cls(model, meta["labels"], ForestSettings(**meta["settings"]))
+        return cls(model, meta["labels"], ForestSettings(**meta["settings"]), meta["label_type"])
 
 
-def training_labels(df: DataFrame, label: str = "label") -> list:
-    """Distinct labels of a training set, sorted (a short list: the classes)."""
-    return sorted(r[0] for r in df.select(label).distinct().collect() if r[0] is not None)
+def training_labels(df: DataFrame, label: str = "label") -> tuple[list, int]:
+    """Distinct labels of a training set, sorted (a short list: the classes), and the
+    number of partitions to fit its rows in."""
+    counts = {r[0]: r[1] for r in df.groupBy(label).count().collect() if r[0] is not None}
+    return sorted(counts), max(1, math.ceil(sum(counts.values()) / PARTITION_ROWS))
 
 
-def indexed(df: DataFrame, labels: list, label: str = "label", features: str = "features", id_col: str | None = None) -> DataFrame:
+def indexed(df: DataFrame, labels: list, partitions: int, label: str = "label", features: str = "features", id_col: str | None = None) -> DataFrame:
     lab = F.array(*[F.lit(v) for v in labels])
     out = df.where(F.col(label).isNotNull()).select(
         *([id_col] if id_col else []),
@@ -102,18 +105,18 @@ def indexed(df: DataFrame, labels: list, label: str = "label", features: str = "
         *[c for c in df.columns if c in ("_fold",)],
     )
     if id_col:
-        out = out.repartition(FIT_PARTITIONS, id_col).sortWithinPartitions(id_col)
+        out = out.repartition(partitions, id_col).sortWithinPartitions(id_col)
     return out
 
 
 def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings(), *, label: str = "label",
                features: str = "features", id_col: str | None = "id") -> Forest:
     """Fit a forest on ``train`` (``features``, ``label`` and an id column)."""
-    labels = training_labels(train, label)
+    labels, partitions = training_labels(train, label)
     if not labels:
         raise ValueError("cannot fit a classifier on an empty training set")
-    data = indexed(train, labels, label, features, id_col if id_col in train.columns else None)
-    return Forest(settings.estimator().fit(data), labels, settings)
+    data = indexed(train, labels, partitions, label, features, id_col if id_col in train.columns else None)
+    return Forest(settings.estimator().fit(data), labels, settings, train.schema[label].dataType.simpleString())
 
 
 # ----------------------------------------------------------------- tuning
@@ -197,7 +200,7 @@ def tune(train: DataFrame, *, n_candidates: int = 30, folds: int = 5, seed: int
     distinct = {}
     for p in points:
         distinct.setdefault(to_settings(p, seed), []).append(p)
-    labels = training_labels(train, label)
+    labels, partitions = training_labels(train, label)
     lab = F.array(*[F.lit(v) for v in labels])
     data = stratified_folds(train, folds, seed, label, id_col)
     data = data.select(
@@ -205,7 +208,7 @@ def tune(train: DataFrame, *, n_candidates: int = 30, folds: int = 5, seed: int
         array_to_vector(F.col(features)).alias("_vec"),
         (F.array_position(lab, F.col(label)) - 1).cast("double").alias("_y"),
         "_fold",
-    ).repartition(FIT_PARTITIONS, id_col).sortWithinPartitions(id_col).persist()
+    ).repartition(partitions, id_col).sortWithinPartitions(id_col).persist()
     data.count()
 
     def run(job):

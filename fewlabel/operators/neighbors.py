@@ -58,8 +58,6 @@ ROWS_PER_CELL = 1024
 MAX_CELLS = 256
 FALLBACK_CELL = -1
 _SLACK = 1e-9
-# Most buckets per side and cell when the probe side is too big to broadcast.
-MAX_BUCKETS = 64
 # Rows per side of one kernel group when the probe side is shuffled.
 GROUP_ROWS = 20_000
 # Broadcast limit for the probe side when the session sets none.
@@ -377,7 +375,7 @@ class PoolIndex:
             buckets = 0
         else:
             parts = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            buckets = max(1, min(MAX_BUCKETS, math.ceil(2 * parts / max(1, self.n_cells + 1))))
+            buckets = max(1, math.ceil(2 * parts / max(1, self.n_cells + 1)))
 
         def pairs(probe_side: DataFrame, extra: list[str]) -> DataFrame:
             ps = probe_side.alias("p")
@@ -476,8 +474,8 @@ class PoolIndex:
             pk = pk.persist()
             probe_max = max([r[1] for r in pk.groupBy("_cell").count().collect()] or [0])
             pool_max = max(self.cell_sizes.values() or [0])
-            nb = max(1, min(MAX_BUCKETS, math.ceil(pool_max / GROUP_ROWS)))
-            npb = max(1, min(MAX_BUCKETS, math.ceil(probe_max / GROUP_ROWS)))
+            nb = max(1, math.ceil(pool_max / GROUP_ROWS))
+            npb = max(1, math.ceil(probe_max / GROUP_ROWS))
             grid = ["_cell", "_b", "_pb"]
             pg = pk.withColumn("_pb", F.pmod(F.xxhash64(*probe_keys), F.lit(npb)).cast("int")).withColumn(
                 "_b", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))

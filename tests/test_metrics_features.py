@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fewlabel.operators import features as FT
 from fewlabel.operators import metrics as M
 from fewlabel.operators.domains import domain_class_counts, resolve_pool
+from fewlabel.sources import sinks
 
 
 def test_macro_f1_counts_classes_from_either_side(spark):
@@ -102,3 +103,14 @@ def test_k_best_ranks_infinite_features_last(spark):
     df = spark.createDataFrame(rows, "label long, features array<double>")
     assert [r["feature_index"] for r in FT.select_k_best(df, 1, 2).collect()] == [1]
     assert FT.select_k_best(df, 2, 2).collect()[1]["f_score"] is None
+
+
+def test_stored_curves_keep_null_scores_and_types(spark, tmp_path):
+    wide = spark.createDataFrame([(7, 0, 0.5, None), (7, 1, None, 0.25)], "run_id long, step int, accuracy double, macro_f1 double")
+    long = sinks.unpivot_metrics(wide)
+    sinks.write_curve(long, str(tmp_path / "curves"))
+    back = sinks.read_back(spark, str(tmp_path / "curves"), long)
+    assert dict(back.dtypes)["run_id"] == "bigint"
+    assert {tuple(r) for r in back.collect()} == {
+        (7, 0, "accuracy", 0.5), (7, 0, "macro_f1", None), (7, 1, "accuracy", None), (7, 1, "macro_f1", 0.25)
+    }
