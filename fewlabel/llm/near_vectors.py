@@ -1,12 +1,9 @@
-"""Near-duplicate vectors by range search in robust-pruned flat graphs.
-
-Vectors are dealt to overlapping shards, those of their nearest centres. Each
-shard links its members into a flat graph: a node keeps a near neighbour only if
-none that it already keeps is much closer to it. Every member is then searched
-for, greedily from the shard's medoid and from its own node, and the search
-widens through everything within range. All links are verified in double
-precision. A link counts in the home shard of its far end, so that the shards'
-counts and spanning links add up without listing all pairs.
+"""Near-duplicate vectors by exact comparison within overlapping shards.
+
+Equal vectors are one node with a count. Nodes are dealt to the shards of their
+nearest centres, and each shard compares its members in double precision, a
+block of them at a time. A link counts in the home shard of its far end, so that
+the shards' counts and spanning links add up without listing all pairs.
 """
 
 from __future__ import annotations
@@ -22,8 +19,10 @@ from pyspark.sql import functions as F
 from fewlabel.llm.common import stored
 from fewlabel.llm.components import connected_components
 
-#: Members of one graph, at most, on average over a shard's parts.
-PART = 2000
+#: Members of a part of a shard, on average.
+PART = 4000
+#: Members that are compared with a part at a time.
+BLOCK = 500
 
 
 def unit_rows(vectors: list, dim: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,108 +39,36 @@ def unit_rows(vectors: list, dim: int) -> tuple[np.ndarray, np.ndarray]:
     return x, good
 
 
-def pruned_graph(x: np.ndarray, near: int = 48, degree: int = 16, slack: float = 1.2) -> np.ndarray:
-    """Up to ``degree`` neighbours per node each way, -1 where there are fewer."""
-    n = len(x)
-    near = min(near, n - 1)
-    graph = np.full((n, degree), -1)
-    for start in range(0, n if near > 0 else 0, 500):
-        rows = np.arange(start, min(start + 500, n))
-        close = x[rows] @ x.T
-        close[np.arange(len(rows)), rows] = -2
-        found = np.argpartition(-close, near - 1, axis=1)[:, :near]
-        away = 1 - np.take_along_axis(close, found, axis=1)
-        between = 1 - np.einsum("nad,nbd->nab", x[found], x[found])
-        open_ = np.ones(away.shape, dtype=bool)
-        for k in range(degree):
-            pick = np.where(open_, away, np.inf).argmin(axis=1)
-            some = open_.any(axis=1)
-            graph[rows[some], k] = found[some, pick[some]]
-            open_ &= slack * between[np.arange(len(rows)), pick] > away
-            open_[np.arange(len(rows)), pick] = False
-    # Links run both ways; a node keeps up to ``degree`` of those that others set to it.
-    node, to = np.nonzero(graph >= 0)[0], graph[graph >= 0]
-    order = np.argsort(to, kind="stable")
-    node, to = node[order], to[order]
-    rank = np.arange(len(to)) - np.searchsorted(to, to)
-    back = np.full((n, degree), -1)
-    back[to[rank < degree], rank[rank < degree]] = node[rank < degree]
-    return np.concatenate([graph, back], axis=1)
-
-
-def range_search(x: np.ndarray, graph: np.ndarray, least: float, beam: int = 8, steps: int = 12) -> tuple[np.ndarray, np.ndarray]:
-    """All (node, other) pairs found with a cosine of at least ``least``.
-
-    Every node is searched for from the medoid, ``beam`` expansions wide, and
-    from itself. What lies within twice the distance is expanded until nothing
-    new does, since the way to a node in range may lead just outside of it.
-    """
-    wide = 2 * least - 1
-    n = len(x)
-    seen = np.eye(n, dtype=bool)
-    medoid = int((x @ x.mean(axis=0)).argmax())
-    each = np.arange(n)
-    found_a, found_b = [], []
-
-    def expand(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """New nodes around ``b`` for the searches ``a``, and their cosines."""
-        a, b = np.repeat(a, graph.shape[1]), graph[b].ravel()
-        new = b >= 0
-        a, b = a[new], b[new]
-        at = np.unique(a * n + b)
-        at = at[~seen.ravel()[at]]
-        seen.ravel()[at] = True
-        a, b = at // n, at % n
-        cosine = np.concatenate([np.einsum("nd,nd->n", x[a[i : i + 100_000]], x[b[i : i + 100_000]]) for i in range(0, len(a), 100_000)] or [np.empty(0)])
-        hit = cosine >= least
-        found_a.append(a[hit])
-        found_b.append(b[hit])
-        return a, b, cosine
-
-    a, b = np.concatenate([each, each]), np.concatenate([each, np.full(n, medoid)])
-    for _ in range(steps):
-        a, b, cosine = expand(a, b)
-        order = np.lexsort((-cosine, a))
-        rank = np.arange(len(a)) - np.searchsorted(a[order], a[order])
-        keep = order[(rank < beam) | (cosine[order] >= wide)]
-        a, b = a[keep], b[keep]
-        if not len(a):
-            break
-    while len(a):
-        a, b, cosine = expand(a, b)
-        a, b = a[cosine >= wide], b[cosine >= wide]
-    a, b = np.concatenate(found_a), np.concatenate(found_b)
-    both = np.unique(np.concatenate([a * n + b, b * n + a]))
-    return _closed(x, both // n, both % n, least)
-
-
-def _closed(x: np.ndarray, a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The links, and those between nodes that share a linked node."""
-    nodes = np.unique(a)
-    linked = np.zeros((len(nodes), len(nodes)), dtype=np.float32)
-    linked[np.searchsorted(nodes, a), np.searchsorted(nodes, b)] = 1
-    i, j = np.nonzero((linked @ linked > 0) & (linked == 0))
-    i, j = i[i != j], j[i != j]
-    near = np.concatenate([np.einsum("nd,nd->n", x[nodes[i[k : k + 100_000]]], x[nodes[j[k : k + 100_000]]]) for k in range(0, len(i), 100_000)] or [np.empty(0)]) >= least
-    return np.concatenate([a, nodes[i[near]]]), np.concatenate([b, nodes[j[near]]])
-
-
-def forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect the same nodes as all the given ones, one fewer than nodes."""
-    root: dict[int, int] = {}
-
-    def top(v: int) -> int:
-        while root.get(v, v) != v:
-            root[v] = root.get(root[v], root[v])
-            v = root[v]
-        return v
+def unit_vectors(vectors: DataFrame, vector: str, key: str) -> tuple[DataFrame, int]:
+    """``key`` and ``v``, the unit vector's bytes or null, of every row, and the usual length (0 if there is none)."""
+    rows = vectors.select(key, F.col(vector).cast("array<double>").alias("v"))
+    widths = rows.where("v is not null").groupBy(F.size("v").alias("dim")).count().orderBy(F.desc("count"), "dim").limit(1).collect()
+    dim = widths[0]["dim"] if widths else 0
+
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            x, good = unit_rows(b.column(1).to_pylist(), dim)
+            units = pa.array([r.tobytes() if g else None for r, g in zip(x, good)], pa.binary())
+            yield pa.RecordBatch.from_arrays([b.column(0), units], names=[key, "v"])
 
+    return rows.mapInArrow(scale, vectors.select(key).schema.add("v", "binary")), dim
+
+
+def _links(x: np.ndarray, a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those of ``a`` and of ``b`` that link with another node, and which ones do."""
+    hit = (x[a] @ x[b].T >= least) & (a[:, None] != b)
+    rows, columns = hit.any(axis=1), hit.any(axis=0)
+    return a[rows], b[columns], hit[np.ix_(rows, columns)]
+
+
+def _spanning(a: np.ndarray, b: np.ndarray, hit: np.ndarray, label: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect what all links in ``hit`` do; ``label`` tells, and is told, what is connected."""
     kept = []
-    for v, w in zip(a.tolist(), b.tolist()):
-        r, s = top(v), top(w)
-        if r != s:
-            root[max(r, s)] = min(r, s)
-            kept.append((v, w))
+    for v, linked in zip(a, hit):
+        to = b[linked]
+        while len(to := to[label[to] != label[v]]):
+            kept.append((v, to[0]))
+            label[label == label[to[0]]] = label[v]
     return kept
 
 
@@ -155,56 +82,63 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, vector: str = "embe
     ``PART`` members is searched in parts, each pair of parts together, so a hot
     shard is spread over many tasks and none of its pairs is lost.
     """
-    rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"))
-    widths = rows.where("v is not null").groupBy(F.size("v").alias("dim")).count().orderBy(F.desc("count"), "dim").limit(1).collect()
-    alone = vectors.select(key, F.lit(0).cast("long").alias("n_links"), F.col(key).cast("long").alias("component_id"))
-    if not widths or not widths[0]["dim"]:
-        return alone
-    dim, total = widths[0]["dim"], widths[0]["count"]
+    points, dim = unit_vectors(vectors, vector, key)
+    if not dim:
+        return vectors.select(key, F.lit(0).cast("long").alias("n_links"), F.col(key).cast("long").alias("component_id"))
+    points = stored(points.withColumn("_hash", F.xxhash64("v")), "unit_vectors")
+    alike = points.where("v is not null").groupBy("_hash", "v").agg(F.min(F.col(key).cast("long")).alias("node"), F.count("*").alias("n"))
+    nodes = stored(alike, "distinct_vectors")
+    total = max(nodes.count(), 1)
     wanted = min(max(total / 500, 1), max_centres)
     share = int((1 << 30) * min(1.0, wanted / total))
-    chosen = rows.where(F.pmod(F.xxhash64("v"), F.lit(1 << 30)) < share).orderBy("id").select("v").limit(2 * max_centres).collect()
-    centres, good = unit_rows([r["v"] for r in chosen], dim)
-    centres = centres[good] if good.any() else np.eye(1, dim)
+    chosen = nodes.where(F.pmod("_hash", F.lit(1 << 30)) < share).orderBy("node").select("v").limit(2 * max_centres).collect()
+    centres = np.array([np.frombuffer(r["v"]) for r in chosen]) if chosen else np.eye(1, dim)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x, good = unit_rows(b.column(1).to_pylist(), dim)
-            ids, x = b.column(0).to_numpy()[good], x[good]
-            if not len(ids):
+            if not b.num_rows:
                 continue
+            x = np.frombuffer(b"".join(b.column(2).to_pylist())).reshape(-1, dim)
             k = min(overlap, len(centres))
-            shards = np.argsort(-(x @ centres.T), axis=1, kind="stable")[:, :k]
+            shards = np.argsort(-(x @ centres.T), axis=1, kind="stable")[:, :k].astype(np.int32)
+            each = b.take(pa.array(np.repeat(np.arange(len(x)), k)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(ids, k)), pa.array([r.tobytes() for r in x for _ in range(k)], pa.binary()),
-                 pa.array(shards.ravel().astype(np.int32)), pa.array(np.tile(np.arange(k) == 0, len(ids)))],
-                names=["id", "v", "shard", "home"],
+                [*each.columns, pa.array(shards.ravel()), pa.array(np.tile(np.arange(k) == 0, len(x)))],
+                names=["node", "n", "v", "shard", "home"],
             )
 
-    dealt = stored(rows.where("v is not null").mapInArrow(deal, "id long, v binary, shard int, home boolean"), "vector_shards")
+    dealt = stored(nodes.select("node", "n", "v").mapInArrow(deal, "node long, n long, v binary, shard int, home boolean"), "vector_shards")
     parts = dealt.groupBy("shard").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    placed = dealt.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    placed = dealt.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     paired = placed.withColumn("other", other).withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")})
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        x = np.frombuffer(b"".join(rows["v"]), dtype=np.float64).reshape(-1, dim)
-        ids, home, part = (rows[c].to_numpy() for c in ("id", "home", "part"))
-        a, b = range_search(x, pruned_graph(x), least)
-        if rows["i"].iloc[0] != rows["j"].iloc[0]:
-            across = part[a] != part[b]
-            a, b = a[across], b[across]
-        counts = np.bincount(a[home[b]], minlength=len(ids))
-        linked = np.flatnonzero(counts)
-        kept = forest(ids[a], ids[b])
+        x = np.frombuffer(b"".join(rows["v"])).reshape(-1, dim)
+        ids, n, home, part = (rows[c].to_numpy() for c in ("node", "n", "home", "part"))
+        left, right = (np.flatnonzero(part == rows[c].iloc[0]) for c in ("i", "j"))
+        counts, span, label = np.zeros(len(x), dtype=np.int64), [], np.arange(len(x))
+        for start in range(0, len(left), BLOCK):
+            a, b, hit = _links(x, left[start : start + BLOCK], right, least)
+            counts[a] += hit @ (n * home)[b]
+            if rows["i"].iloc[0] != rows["j"].iloc[0]:
+                counts[b] += (n * home)[a] @ hit
+            span += _spanning(a, b, hit, label)
+        linked, span = np.flatnonzero(counts), np.array(span, dtype=np.int64).reshape(-1, 2)
         return pd.DataFrame({
-            "a": np.concatenate([ids[linked], np.array([v for v, _ in kept], dtype=np.int64)]),
-            "b": np.concatenate([ids[linked], np.array([w for _, w in kept], dtype=np.int64)]),
-            "n": np.concatenate([counts[linked], np.zeros(len(kept), dtype=np.int64)]),
+            "a": np.concatenate([ids[linked], ids[span[:, 0]]]),
+            "b": np.concatenate([ids[linked], ids[span[:, 1]]]),
+            "n": np.concatenate([counts[linked], np.zeros(len(span), dtype=np.int64)]),
         })
 
     found = stored(paired.groupBy("shard", "i", "j").applyInPandas(search, "a long, b long, n long"), "vector_links")
-    counts = found.where("n > 0").groupBy(F.col("a").alias("_id")).agg(F.sum("n").alias("_n"))
-    classes = connected_components(found.where("n = 0").select("a", "b")).withColumnRenamed("node", "_id")
-    joined = vectors.select(key, F.col(key).cast("long").alias("_id")).join(counts, "_id", "left").join(classes, "_id", "left")
-    return joined.select(key, F.coalesce("_n", F.lit(0)).alias("n_links"), F.coalesce("component", "_id").alias("component_id"))
+    counts = found.where("n > 0").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("_others"))
+    classes = connected_components(found.where("n = 0").select("a", "b"))
+    each = nodes.select("_hash", "node", "n").join(counts, "node", "left").join(classes, "node", "left").select(
+        "_hash", (F.col("n") - 1 + F.coalesce("_others", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component_id")
+    )
+    # Vectors that cannot link have no node.
+    hashed = points.select(key, F.when(F.col("v").isNotNull(), F.col("_hash")).alias("_hash"))
+    return hashed.join(each, "_hash", "left").select(
+        key, F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", F.col(key).cast("long")).alias("component_id")
+    )

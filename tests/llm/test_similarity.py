@@ -74,3 +74,11 @@ def test_vectors_match_brute_force(spark):
     vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
     found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_duplicates(vectors).collect()}
     assert found == {i: (degree[i], expected[i]) for i in range(len(rows))}
+
+
+def test_links_between_sets_of_equal_vectors_are_found(spark):
+    a, b, c = [1.0, 0.0, 0.0], [0.96, 0.28, 0.0], [0.0, 0.0, 1.0]
+    rows = [a] * 100 + [b] * 100 + [c] * 300
+    vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_duplicates(vectors).collect()}
+    assert found == {i: (199, 0) if i < 200 else (299, 200) for i in range(500)}
