@@ -2,8 +2,9 @@
 
 Equal vectors are one node with a count. Nodes are dealt to the shards of their
 nearest centres, and each shard compares its members in double precision, a
-block of them at a time. A link counts in the home shard of its far end, so that
-the shards' counts and spanning links add up without listing all pairs.
+block of them at a time. The result is the union of the shards' links: one that
+several shards hold counts in the first of them, so that counts and spanning
+links add up without listing all pairs. ``counted_share`` audits the result.
 """
 
 from __future__ import annotations
@@ -54,6 +55,16 @@ def unit_vectors(vectors: DataFrame, vector: str, key: str) -> tuple[DataFrame,
     return rows.mapInArrow(scale, vectors.select(key).schema.add("v", "binary")), dim
 
 
+def _apart(x: np.ndarray, most: float) -> np.ndarray:
+    """The unit vectors whose cosine with every one kept before is below ``most``."""
+    kept = []
+    left = x
+    while len(left):
+        kept.append(left[0])
+        left = left[1:][left[1:] @ left[0] < most]
+    return np.array(kept)
+
+
 def _links(x: np.ndarray, a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Those of ``a`` and of ``b`` that link with another node, and which ones do."""
     hit = (x[a] @ x[b].T >= least) & (a[:, None] != b)
@@ -72,13 +83,15 @@ def _spanning(a: np.ndarray, b: np.ndarray, hit: np.ndarray, label: np.ndarray)
     return kept
 
 
-def near_duplicates(vectors: DataFrame, least: float = 0.95, vector: str = "embedding", key: str = "vec_id", overlap: int = 4, max_centres: int = 4096) -> DataFrame:
+def near_duplicates(vectors: DataFrame, least: float = 0.95, vector: str = "embedding", key: str = "vec_id", overlap: int = 6, max_centres: int = 4096) -> DataFrame:
     """``key``, ``n_links`` and ``component_id`` of every vector.
 
     Vectors link at a cosine of at least ``least``. Null and zero vectors, those
     with null or non-finite components and those of another length than most
-    link with nothing. Centres are a hash sample of one in 500 vectors, at most
-    about ``max_centres``; every vector is indexed. A shard with more than
+    link with nothing. Centres are a hash sample of one in 500 distinct vectors,
+    at most about ``max_centres``, without those close to another centre: near
+    copies then share their shards, however many there are. Every vector is in
+    the shards of its ``overlap`` nearest centres. A shard with more than
     ``PART`` members is searched in parts, each pair of parts together, so a hot
     shard is spread over many tasks and none of its pairs is lost.
     """
@@ -92,7 +105,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, vector: str = "embe
     wanted = min(max(total / 500, 1), max_centres)
     share = int((1 << 30) * min(1.0, wanted / total))
     chosen = nodes.where(F.pmod("_hash", F.lit(1 << 30)) < share).orderBy("node").select("v").limit(2 * max_centres).collect()
-    centres = np.array([np.frombuffer(r["v"]) for r in chosen]) if chosen else np.eye(1, dim)
+    centres = _apart(np.array([np.frombuffer(r["v"]) for r in chosen]), 2 * least - 1) if chosen else np.eye(1, dim)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -100,14 +113,14 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, vector: str = "embe
                 continue
             x = np.frombuffer(b"".join(b.column(2).to_pylist())).reshape(-1, dim)
             k = min(overlap, len(centres))
-            shards = np.argsort(-(x @ centres.T), axis=1, kind="stable")[:, :k].astype(np.int32)
+            shards = np.argpartition(-(x @ centres.T), k - 1, axis=1)[:, :k].astype(np.int32)
             each = b.take(pa.array(np.repeat(np.arange(len(x)), k)))
             yield pa.RecordBatch.from_arrays(
-                [*each.columns, pa.array(shards.ravel()), pa.array(np.tile(np.arange(k) == 0, len(x)))],
-                names=["node", "n", "v", "shard", "home"],
+                [*each.columns, pa.array(shards.ravel()), pa.array([r.tobytes() for r in shards for _ in range(k)], pa.binary())],
+                names=["node", "n", "v", "shard", "shards"],
             )
 
-    dealt = stored(nodes.select("node", "n", "v").mapInArrow(deal, "node long, n long, v binary, shard int, home boolean"), "vector_shards")
+    dealt = stored(nodes.select("node", "n", "v").mapInArrow(deal, "node long, n long, v binary, shard int, shards binary"), "vector_shards")
     parts = dealt.groupBy("shard").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     placed = dealt.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
@@ -115,14 +128,20 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, vector: str = "embe
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         x = np.frombuffer(b"".join(rows["v"])).reshape(-1, dim)
-        ids, n, home, part = (rows[c].to_numpy() for c in ("node", "n", "home", "part"))
+        ids, n, part = (rows[c].to_numpy() for c in ("node", "n", "part"))
+        shards = np.frombuffer(b"".join(rows["shards"]), dtype=np.int32).reshape(len(x), -1)
+        row, column = np.nonzero(shards < rows["shard"].iloc[0])
+        earlier, at = np.unique(shards[row, column], return_inverse=True)
+        member = np.zeros((len(x), len(earlier)), dtype=np.float32)
+        member[row, at] = 1
         left, right = (np.flatnonzero(part == rows[c].iloc[0]) for c in ("i", "j"))
         counts, span, label = np.zeros(len(x), dtype=np.int64), [], np.arange(len(x))
         for start in range(0, len(left), BLOCK):
             a, b, hit = _links(x, left[start : start + BLOCK], right, least)
-            counts[a] += hit @ (n * home)[b]
+            hit &= member[a] @ member[b].T == 0  # the others count in an earlier shard
+            counts[a] += hit @ n[b]
             if rows["i"].iloc[0] != rows["j"].iloc[0]:
-                counts[b] += (n * home)[a] @ hit
+                counts[b] += n[a] @ hit
             span += _spanning(a, b, hit, label)
         linked, span = np.flatnonzero(counts), np.array(span, dtype=np.int64).reshape(-1, 2)
         return pd.DataFrame({
@@ -142,3 +161,30 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, vector: str = "embe
     return hashed.join(each, "_hash", "left").select(
         key, F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", F.col(key).cast("long")).alias("component_id")
     )
+
+
+def counted_share(vectors: DataFrame, found: DataFrame, least: float = 0.95, vector: str = "embedding", key: str = "vec_id", sample: int = 500) -> float:
+    """The share of true links that ``found`` counts, over a hash sample of about ``sample`` vectors.
+
+    These are compared with all vectors, one by one. ``found`` is the result of
+    ``near_duplicates``; without true links the share is 1.
+    """
+    points, dim = unit_vectors(vectors, vector, key)
+    points = stored(points.where("v is not null"), "unit_vectors")
+    share = int((1 << 30) * min(1.0, sample / max(points.count(), 1)))
+    chosen = points.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < share).collect()
+    if not chosen:
+        return 1.0
+    probes = np.array([np.frombuffer(r["v"]) for r in chosen])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(len(probes), dtype=np.int64)
+        for b in batches:
+            if b.num_rows:
+                n += (np.frombuffer(b"".join(b.column(0).to_pylist())).reshape(-1, dim) @ probes.T >= least).sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(n))), pa.array(n)], names=["probe", "n"])
+
+    near = points.select("v").mapInArrow(compare, "probe long, n long").agg(F.sum("n")).first()[0]
+    ids = vectors.sparkSession.createDataFrame([(r[key],) for r in chosen], points.select(key).schema)
+    true, counted = near - len(chosen), found.join(ids, key, "left_semi").agg(F.sum("n_links")).first()[0]
+    return counted / true if true else 1.0

@@ -5,8 +5,9 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from fewlabel.llm.near_vectors import near_duplicates
+from fewlabel.llm.near_vectors import counted_share, near_duplicates
 from fewlabel.llm.ngram_join import similarity_classes
 
 
@@ -82,3 +83,17 @@ def test_links_between_sets_of_equal_vectors_are_found(spark):
     vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
     found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_duplicates(vectors).collect()}
     assert found == {i: (199, 0) if i < 200 else (299, 200) for i in range(500)}
+
+
+def test_a_large_group_of_near_copies_keeps_its_links(spark):
+    rng = np.random.default_rng(5)
+    copies = rng.normal(size=32) + rng.normal(size=(6000, 32)) * 0.2
+    x = np.concatenate([copies, rng.normal(size=(2000, 32))])
+    vectors = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = (x @ x.T >= 0.95).sum(axis=1) - 1
+    result = near_duplicates(vectors).cache()
+    found = np.array([r["n_links"] for r in result.orderBy("vec_id").collect()])
+    assert (found <= links).all() and found.sum() >= 0.99 * links.sum() > 1_000_000
+    assert counted_share(vectors, result) >= 0.98
+    assert counted_share(vectors, result.withColumn("n_links", (F.col("n_links") / 2).cast("long"))) < 0.6
