@@ -34,6 +34,8 @@ GROUPS = 64
 LEAF = 32
 #: Sets of up to this many shingles are filed under single shingles.
 SMALL = 32
+#: Nodes of a block, or of a part of a larger one, that are joined in one go.
+PART = 1000
 
 
 def similar(common, a, b):
@@ -70,34 +72,52 @@ def counts(s: np.ndarray) -> np.ndarray:
     return np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32)
 
 
-def box_join(points: np.ndarray, component: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Pairs of different components whose points may be similar, via boxes of ``LEAF`` points.
+class Boxes:
+    """Points sorted by size, in boxes of ``LEAF``: boxes hold points of like size."""
 
-    Points are sorted by size, so boxes hold points of like size. The greatest
-    corner of a box bounds the overlap of all its points. Gives two arrays of
-    positions and the bound of each pair's similarity.
+    def __init__(self, points: np.ndarray, component: np.ndarray):
+        size = points.sum(axis=1)
+        self.order = np.lexsort((points.argmax(axis=1), size))
+        self.points, self.size, self.component = points[self.order], size[self.order], component[self.order]
+        self.starts = np.arange(0, len(points), LEAF)
+        self.top, self.least = np.maximum.reduceat(self.points, self.starts), self.size[self.starts]
+        self.first, self.last = np.minimum.reduceat(self.component, self.starts), np.maximum.reduceat(self.component, self.starts)
+
+
+def box_join(x: Boxes, y: Boxes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of different components, one point of ``x`` and one of ``y``, that may be similar.
+
+    The greatest corner of a box bounds the overlap of all its points. Gives two
+    arrays of positions and the bound of each pair's similarity, box by box. If
+    ``x`` is ``y``, each pair comes once.
     """
-    size = points.sum(axis=1)
-    order = np.lexsort((points.argmax(axis=1), size))
-    points, size, component = points[order], size[order], component[order]
-    starts = np.arange(0, len(points), LEAF)
-    top, least = np.maximum.reduceat(points, starts), size[starts]
-    first, last = np.minimum.reduceat(component, starts), np.maximum.reduceat(component, starts)
-    for i, start in enumerate(starts):
-        mine = slice(start, start + LEAF)
-        bound = np.minimum(top[i], top[i:]).sum(axis=1)
-        settled = (first[i:] == last[i]) & (last[i:] == first[i])
-        for j in i + np.flatnonzero(similar(bound, least[i], least[i:]) & ~settled):
-            other = slice(starts[j], starts[j] + LEAF)
-            overlap = np.minimum(points[mine, None], points[None, other]).sum(axis=2)
-            pairs = similar(overlap, size[mine, None], size[None, other]) & (component[mine, None] != component[None, other])
+    for i, start in enumerate(x.starts):
+        mine, after = slice(start, start + LEAF), i if x is y else 0
+        bound = np.minimum(x.top[i], y.top[after:]).sum(axis=1)
+        settled = (x.first[i] == y.last[after:]) & (x.last[i] == y.first[after:])
+        for j in after + np.flatnonzero(similar(bound, x.least[i], y.least[after:]) & ~settled):
+            other = slice(y.starts[j], y.starts[j] + LEAF)
+            overlap = np.minimum(x.points[mine, None], y.points[None, other]).sum(axis=2)
+            pairs = similar(overlap, x.size[mine, None], y.size[None, other]) & (x.component[mine, None] != y.component[None, other])
             a, b = np.nonzero(pairs)
-            if i == j:
+            if x is y and i == j:
                 a, b = a[a < b], b[a < b]
             if len(a):
                 common = overlap[a, b]
-                a, b = a + start, b + starts[j]
-                yield order[a], order[b], common / (size[a] + size[b] - common)
+                a, b = a + start, b + y.starts[j]
+                yield x.order[a], y.order[b], common / (x.size[a] + y.size[b] - common)
+
+
+def likeliest_pairs(nodes: int, found: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The pair of the highest bound for each of so many nodes, without holding the others."""
+    best, partner = np.zeros(nodes), np.full(nodes, -1)
+    for a, b, bound in found:
+        for v, w in ((a, b), (b, a)):
+            order = np.argsort(bound, kind="stable")
+            order = order[bound[order] > best[v[order]]]
+            best[v[order]], partner[v[order]] = bound[order], w[order]
+    some = np.flatnonzero(partner >= 0)
+    return some, partner[some]
 
 
 def _sets(docs: DataFrame, key: str) -> DataFrame:
@@ -157,10 +177,37 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(whole.mapInArrow(exact, "a long, b long"), "similar_pairs")
 
 
+def _part_pairs(at: DataFrame) -> DataFrame:
+    """``part`` and each pair of parts ``i``, ``j`` to be joined, for the rows of blocks of over ``PART`` nodes.
+
+    A component of more than ``PART`` nodes has parts of its own, which are not
+    joined with each other; smaller ones share parts.
+    """
+    sizes = at.groupBy("key", "component").agg(F.count("*").alias("n"))
+    slots = F.ceil(F.col("n") / PART).cast("int").alias("slots")
+    large = stored(sizes.where(F.col("n") > PART).select("key", F.col("component").alias("owner"), slots), "large_components")
+    shared = stored(sizes.where(F.col("n") <= PART).groupBy("key").agg(F.sum("n").alias("n")).select("key", slots), "shared_parts")
+    name = lambda owner, slot: F.concat_ws(":", owner.cast("string"), slot.cast("string"))
+    slot = F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("slot")
+    parts = large.select("key", "owner", slot).unionByName(shared.select("key", F.lit(None).cast("long").alias("owner"), slot))
+    parts = parts.select("key", "owner", name(F.col("owner"), F.col("slot")).alias("part"))
+    one, two = (parts.select("key", F.col("owner").alias(f"owner_{x}"), F.col("part").alias(x)) for x in "ij")
+    pairs = one.join(two, "key").where("i <= j and (owner_i is null or owner_j is null or owner_i != owner_j)")
+    pairs = pairs.select("key", "i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("part"))
+    placed = (
+        at.join(large.withColumnRenamed("owner", "component").withColumnRenamed("slots", "own"), ["key", "component"], "left")
+        .join(shared, "key", "left")
+        .withColumn("slot", F.pmod(F.xxhash64("node"), F.coalesce("own", "slots")))
+        .withColumn("part", name(F.when(F.col("own").isNotNull(), F.col("component")), F.col("slot")))
+    )
+    return placed.join(pairs, ["key", "part"]).select("key", "node", "component", "part", "i", "j")
+
+
 def _cross_pairs(blocks: DataFrame, sets: DataFrame, found: DataFrame, likeliest: bool) -> DataFrame:
     """Pairs of different components within a block that count vectors do not rule out.
 
-    With ``likeliest``, only the pair of the highest bound for each node.
+    With ``likeliest``, only the pair of the highest bound for each node. Large
+    blocks are joined in parts, each pair of parts on its own.
     """
     at = stored(blocks.select("key", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
     # Blocks with the same members give the same pairs: one of them is enough.
@@ -168,23 +215,28 @@ def _cross_pairs(blocks: DataFrame, sets: DataFrame, found: DataFrame, likeliest
         at.groupBy("key").agg(
             F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")
         )
-        .where("x != y").groupBy("n", "members").agg(F.min("key").alias("key")).select("key")
+        .where("x != y").groupBy("n", "members").agg(F.min("key").alias("key")).select("key", "n")
     )
+    mixed = stored(mixed, "mixed_blocks")
+    within = lambda blocks: at.join(blocks.select("key"), "key").select("key", "node", "component")
+    whole = within(mixed.where(F.col("n") <= PART)).withColumns({c: F.lit("") for c in ("part", "i", "j")})
+    joined = whole.unionByName(_part_pairs(within(mixed.where(F.col("n") > PART))))
 
     def cross(rows: pd.DataFrame) -> pd.DataFrame:
         points = np.frombuffer(b"".join(rows["counts"]), dtype=np.int32).reshape(-1, GROUPS)
-        nodes = rows["node"].to_numpy()
-        found = [np.concatenate(x) for x in zip(*box_join(points, rows["component"].to_numpy()))] or [np.empty(0, int)] * 3
-        a, b, bound = found
-        if likeliest and len(a):
-            a, b, bound = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([bound, bound])
-            order = np.lexsort((bound, a))
-            last = order[np.flatnonzero(np.diff(a[order], append=-1))]
-            a, b = a[last], b[last]
+        nodes, component, part = (rows[c].to_numpy() for c in ("node", "component", "part"))
+        left, right = (np.flatnonzero(part == rows[c].iloc[0]) for c in ("i", "j"))
+        x = Boxes(points[left], component[left])
+        y = x if rows["i"].iloc[0] == rows["j"].iloc[0] else Boxes(points[right], component[right])
+        found = ((left[a], right[b], bound) for a, b, bound in box_join(x, y))
+        if likeliest:
+            a, b = likeliest_pairs(len(nodes), found)
+        else:
+            a, b = [np.concatenate(x) for x in zip(*((a, b) for a, b, _ in found))] or [np.empty(0, int)] * 2
         a, b = nodes[a], nodes[b]
         return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    return at.join(mixed, "key").join(sets.select("node", "counts"), "node").groupBy("key").applyInPandas(cross, "a long, b long")
+    return joined.join(sets.select("node", "counts"), "node").groupBy("key", "i", "j").applyInPandas(cross, "a long, b long")
 
 
 def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from fewlabel.llm import ngram_join
 from fewlabel.llm.near_vectors import counted_share, near_duplicates
 from fewlabel.llm.ngram_join import similarity_classes
 
@@ -53,6 +54,27 @@ def test_documents_match_brute_force(spark):
     assert links and found == {i: (len(sets[i]), expected[i]) for i in sets}
 
 
+def test_large_blocks_are_joined_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PART", 10)
+    # One block holds a component of 35 nodes, one of 12, and 9 single nodes.
+    component = [0] * 35 + [35] * 12 + list(range(47, 56))
+    at = spark.createDataFrame([(1, i, c) for i, c in enumerate(component)], "key long, node long, component long")
+    groups = {}
+    for r in ngram_join._part_pairs(at).collect():
+        groups.setdefault((r["i"], r["j"]), {}).setdefault(r["part"], []).append(r["node"])
+    met = set()
+    for (i, j), parts in groups.items():
+        assert all(len(nodes) < 25 for nodes in parts.values())
+        met |= {(min(a, b), max(a, b)) for a in parts.get(i, []) for b in parts.get(j, [])}
+    assert {(a, b) for a, b in itertools.combinations(range(56), 2) if component[a] != component[b]} <= met
+    assert not any(component[a] == component[b] == 0 for a, b in met)
+
+
+def test_documents_match_brute_force_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PART", 2)
+    test_documents_match_brute_force(spark)
+
+
 def test_a_repeated_id_links_by_each_of_its_texts(spark):
     one, two = (" ".join(f"{p}{i}" for i in range(30)) for p in "ab")
     docs = spark.createDataFrame([(5, one), (5, two), (7, one + " more"), (8, two + " more")], "doc_id long, text string")
