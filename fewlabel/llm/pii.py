@@ -30,8 +30,8 @@ STRICT = {
 #: What a text must contain for a kind to be searched at all.
 HINTS = {"email": "@", "ip": ".", "phone": "+"}
 PROPOSED = {
-    "credential": r"(?i)(?<![a-z])(?:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?[^\s\"']{4,128}",
-    "key": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{16,128}+",
+    "credential": r"(?i)(?<![a-z])(?:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?[^\s\"']{4,}+",
+    "key": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+",
     "local_phone": r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])",
     "id_number": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "spelled_email": r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{2,64}\x20?[\[(]at[\])]\x20?[a-z0-9-]{2,64}(?:\x20?(?:[\[(]dot[\])]|\.)\x20?[a-z0-9-]{2,24}){1,4}",

@@ -60,6 +60,14 @@ def test_redaction_replaces_spans_and_keeps_the_rest(spark):
     assert found == "ab [email], \U0001f600 [ip]"
 
 
+def test_long_secrets_are_proposed_whole(spark):
+    # Made-up secrets.
+    token, key = "token=" + "eyJhbGciOi1." * 60, "aB" * 30 + "3xY" * 100
+    row = spark.createDataFrame([(f"{token} and {key} end",)], "text string")
+    found = {(p["kind"], p["start"], p["end"]) for p in pii.candidates(row).first()["proposals"]}
+    assert {("credential", 0, len(token)), ("key", len(token) + 5, len(token) + 5 + len(key))} <= found
+
+
 def test_quality_measurements(spark, sf001, docs):
     def measured(text):
         words = [w for w in re.split(r"[\x20\x09-\x0D]+", text or "") if w]
