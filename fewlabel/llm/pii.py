@@ -37,8 +37,13 @@ PROPOSED = {
     "spelled_email": r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{2,64}\x20?[\[(]at[\])]\x20?[a-z0-9-]{2,64}(?:\x20?(?:[\[(]dot[\])]|\.)\x20?[a-z0-9-]{2,24}){1,4}",
 }
 KINDS = (*STRICT, *PROPOSED)
-#: Formats that are certain; proposals that have them are the positive examples.
+#: Formats that are certain; proposals that have them are positive examples.
 CERTAIN = r"^AKIA[0-9A-Z]{16}$|^[0-9a-f]{32,64}$|^(?i)(?:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s*[:=]\s*[\"']?(?=\S*[0-9])\S{8,}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$"
+#: What comes before a span that makes these kinds certain: a contact word, or the start of a strict phone number.
+CERTAIN_AFTER = {
+    "local_phone": r"(?i)(?:phone|call|tel|mobile|fax)|\+[0-9][\x20().0-9-]*$",
+    "spelled_email": r"(?i)(?:mail|contact|write)",
+}
 CONTEXT = 24
 _SPAN = "array<struct<start:int,end:int,text:string>>"
 
@@ -104,21 +109,22 @@ def _features(span: Column, before: Column) -> Column:
             n, less("[0-9]") / n, less("[A-Z]") / n, less("[a-z]") / n, less(r"\s") / n,
             F.size(F.array_distinct(F.split(m, ""))) / n,
             flag(F.concat(before, m).rlike(r"[:=]\s*[\"']?[^\s:=]*$")),
-            flag(before.rlike(r"(?i)(?:pass|pwd|key|token|secret|phone|call|tel|ssn|mail)")),
+            flag(before.rlike(r"(?i)(?:pass|pwd|key|token|secret|phone|call|tel|mobile|fax|ssn|mail|contact|write)")),
             flag(before.rlike("[\"']$")),
         )
     ))
 
 
 def proposals(text: Column) -> Column:
-    """All proposed spans with generator, features and whether the format is certain."""
+    """All proposed spans with generator, features and whether format or context make it certain."""
     def of(kind: str) -> Column:
+        certain = lambda s: s["text"].rlike(CERTAIN) | (before(s).rlike(CERTAIN_AFTER[kind]) if kind in CERTAIN_AFTER else F.lit(False))
         before = lambda s: F.substr(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT)))
         named = F.transform(
             _found(text, PROPOSED[kind]),
             lambda s: F.struct(
                 F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-                _features(s, before(s)).alias("features"), s["text"].rlike(CERTAIN).alias("certain"),
+                _features(s, before(s)).alias("features"), certain(s).alias("certain"),
             ),
         )
         return F.when(text.rlike(PROPOSED[kind]), named).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,features:array<double>,certain:boolean>>"))

@@ -68,6 +68,21 @@ def test_long_secrets_are_proposed_whole(spark):
     assert {("credential", 0, len(token)), ("key", len(token) + 5, len(token) + 5 + len(key))} <= found
 
 
+def test_every_generator_can_select_a_span(spark):
+    # Made-up personal data and secrets.
+    digest = lambda i: hashlib.sha256(str(i).encode()).hexdigest()
+    texts = [
+        text for i in range(100, 400) for text in (
+            f"the password: Secret{i}word", f"it is {digest(i)} here", f"please call 555-{i}-4{i}", f"number 078-05-1{i}",
+            f"mail to name{i} [at] host [dot] com", f"see some_long_identifier_{i} there",
+        )
+    ]
+    found = stored(pii.candidates(spark.createDataFrame([(t,) for t in texts], "text string")), "test_found")
+    spans = pii.chosen(F.col("strict"), F.col("proposals"), pii.fit_selector(found))
+    kinds = {r["kind"] for r in found.select(F.explode(spans).alias("s")).select("s.kind").distinct().collect()}
+    assert kinds >= set(pii.PROPOSED)
+
+
 def test_quality_measurements(spark, sf001, docs):
     def measured(text):
         words = [w for w in re.split(r"[\x20\x09-\x0D]+", text or "") if w]
