@@ -116,7 +116,7 @@ def _features(span: Column, before: Column) -> Column:
 
 
 def proposals(text: Column) -> Column:
-    """All proposed spans with generator, features and whether format or context make it certain."""
+    """All proposed spans with generator, features and whether format or context make it certain, and a hash of span and context."""
     def of(kind: str) -> Column:
         certain = lambda s: s["text"].rlike(CERTAIN) | (before(s).rlike(CERTAIN_AFTER[kind]) if kind in CERTAIN_AFTER else F.lit(False))
         before = lambda s: F.substr(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT)))
@@ -124,10 +124,10 @@ def proposals(text: Column) -> Column:
             _found(text, PROPOSED[kind]),
             lambda s: F.struct(
                 F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-                _features(s, before(s)).alias("features"), certain(s).alias("certain"),
+                _features(s, before(s)).alias("features"), certain(s).alias("certain"), F.xxhash64(before(s), s["text"]).alias("hash"),
             ),
         )
-        return F.when(text.rlike(PROPOSED[kind]), named).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,features:array<double>,certain:boolean>>"))
+        return F.when(text.rlike(PROPOSED[kind]), named).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,features:array<double>,certain:boolean,hash:bigint>>"))
 
     return F.concat(*(of(k) for k in PROPOSED))
 
@@ -151,26 +151,29 @@ class Selector:
 def fit_selector(found: DataFrame, max_rows: int = 20_000, precision: float = 0.98) -> Selector:
     """Trees over a hash sample of about ``max_rows`` proposals, and the thresholds.
 
-    A quarter of the sample is held out. A generator's threshold is the lowest
-    of a grid at which its held-out spans reach ``precision``; a generator that
-    never reaches it selects nothing. Without examples of both classes nothing
-    but strict formats is reported.
+    The sample holds about as many proposals of each generator, as far as there
+    are any, so that rare ones count. All others are held out, at least a quarter.
+    A generator's threshold is the lowest of a grid at which its held-out spans
+    reach ``precision``; a generator that never reaches it selects nothing. One
+    without held-out spans is judged by all it has. Without examples of both
+    classes nothing but strict formats is reported.
     """
-    each = found.select(F.explode("proposals").alias("p")).select("p.*")
-    total = each.count()
-    key = F.xxhash64("start", "end", F.to_json("features"))
-    sample = stored(
-        each.where(F.pmod(key, F.lit(1 << 30)) < int((1 << 30) * min(1.0, max_rows / max(total, 1))))
-        .select("kind", "features", F.col("certain").cast("int").alias("label"), (F.pmod(F.xxhash64(key), F.lit(4)) == 0).alias("held_out")),
-        "pii_sample",
-    )
-    fit = sample.where("not held_out")
+    each = found.select(F.explode("proposals").alias("p")).select("p.kind", "p.features", F.col("p.certain").cast("int").alias("label"), "p.start", "p.end", "p.hash")
+    share = F.lit(0.0)
+    for r in each.groupBy("kind").count().collect():
+        share = F.when(F.col("kind") == r["kind"], min(0.75, max_rows / len(PROPOSED) / r["count"])).otherwise(share)
+    key = F.xxhash64("start", "end", "hash")
+    each = each.withColumn("fit", F.pmod(key, F.lit(1 << 30)) < share * (1 << 30))
+    fit = stored(each.where("fit").select("features", "label"), "pii_sample")
     if fit.select("label").distinct().count() < 2:
         return Selector(None, {})
     trees = fit_trees(fit, "features", "label", trees=12, depth=3)
     grid = [0.5, 0.6, 0.7, 0.8, 0.9, 0.95]
-    scored = sample.where("held_out").select("kind", "label", trees.score(lambda i: F.get("features", F.lit(i))).alias("score"))
-    reached = scored.groupBy("kind").agg(*(F.avg(F.when(F.col("score") >= g, F.col("label"))).alias(f"p{i}") for i, g in enumerate(grid))).collect()
+    scored = each.select("kind", "label", "fit", trees.score(lambda i: F.get("features", F.lit(i))).alias("score"))
+    right = lambda g, rows: F.avg(F.when((F.col("score") >= g) & rows, F.col("label")))
+    reached = scored.groupBy("kind").agg(*(
+        F.when(F.every("fit"), right(g, F.lit(True))).otherwise(right(g, ~F.col("fit"))).alias(f"p{i}") for i, g in enumerate(grid)
+    )).collect()
     least = {r["kind"]: next((g for i, g in enumerate(grid) if (r[f"p{i}"] or 0) >= precision), None) for r in reached}
     return Selector(trees, {k: v for k, v in least.items() if v is not None})
 

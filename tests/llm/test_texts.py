@@ -83,6 +83,13 @@ def test_every_generator_can_select_a_span(spark):
     assert kinds >= set(pii.PROPOSED)
 
 
+def test_a_rare_kind_keeps_its_threshold_in_a_large_corpus(spark):
+    # Made-up identity numbers among many identifiers.
+    texts = [f"see some_long_identifier_{i} there" for i in range(6000)] + [f"number 078-05-{i}" for i in range(1000, 1030)]
+    found = stored(pii.candidates(spark.createDataFrame([(t,) for t in texts], "text string")), "test_found")
+    assert "id_number" in pii.fit_selector(found, max_rows=200).least
+
+
 def test_quality_measurements(spark, sf001, docs):
     def measured(text):
         words = [w for w in re.split(r"[\x20\x09-\x0D]+", text or "") if w]
