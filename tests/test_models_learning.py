@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fewlabel.jobs import learning
 from fewlabel.models.centroid import Centroids
 from fewlabel.models.forest import Forest, ForestSettings, draw_candidates, fit_forest, grid, to_settings
 from fewlabel.plans.learning import ActiveSettings, CentroidModels, ForestModels, active_curve, baseline_curve, scores_from_counts
@@ -97,3 +98,17 @@ def test_baseline_curve_is_complete(spark, rows):
     got = curve.collect()
     assert sorted({r["step"] for r in got}) == list(range(0, 7))  # budget cut to the 6 pool rows
     assert len(got) == 14 and all(0.0 <= r["score"] <= 1.0 for r in got)
+
+
+def test_experiment_batch_refits_after_every_row_and_tunes_in_full(spark, sf001, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def seen(*_, settings, models, **__):
+        raise Seen(settings.batch_size, models["n_candidates"], models["folds"])
+
+    monkeypatch.setattr(learning, "ForestModels", lambda settings, tuning=None: tuning)
+    monkeypatch.setattr(learning, "active_curve", seen)
+    with pytest.raises(Seen) as found:
+        learning.run_experiment_batch(spark, sf001)
+    assert found.value.args == (1, 30, 5)
