@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fewlabel.llm import mixing, near_vectors, ngram_join, packing, pii, quality_ledger, rule_ensemble, token_counts, toxicity, url_rules
 from fewlabel.llm.common import stored, table
-from fewlabel.session import work_path
+from fewlabel.session import kept_path
 
 
 def tokenizer_file(name: str) -> str:
@@ -36,7 +36,7 @@ def training_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     counts = token_counts.count_tokens(
-        table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), work_path(spark, "token_counts")
+        table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), kept_path(spark, "token_counts")
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
 

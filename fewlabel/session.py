@@ -35,6 +35,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/fewlabel/{name}/{uuid.uuid4().hex}"
 
 
+def kept_path(spark: SparkSession, name: str) -> str:
+    """The folder path of a table that later runs find again, in other sessions too."""
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/fewlabel-kept/{name}"
+
+
 def ensure_top_k_limit(spark: SparkSession, k: int) -> None:
     """Let Spark cut each group to ``k`` rows before the shuffle of a top-k.
 

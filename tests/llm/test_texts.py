@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from fewlabel.llm import pii, quality_ledger, queries, token_counts, url_rules
 from fewlabel.llm.common import stored
-from fewlabel.session import work_path
+from fewlabel.session import kept_path, work_path
 
 BASE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -124,6 +124,13 @@ def test_token_counts_and_cache(spark, docs):
         assert len(stored) == len({hashlib.sha256((t or "").encode()).digest() for t in TEXTS})
 
 
+def test_later_runs_find_the_counts_of_earlier_ones(spark, sf001):
+    first = sorted(map(tuple, queries.count_document_tokens(spark, sf001).collect()))
+    cached = spark.read.parquet(kept_path(spark, "token_counts")).count()
+    assert sorted(map(tuple, queries.count_document_tokens(spark, sf001).collect())) == first
+    assert 0 < cached == spark.read.parquet(kept_path(spark, "token_counts")).count()
+
+
 def test_url_rules(spark):
     cases = {
         "https://a.NET/x": ("a.net", "/x", "net/", "block"), "http://www.example.net/en/1?q": ("www.example.net", "/en/1", "example.net/en/", "allow"),
