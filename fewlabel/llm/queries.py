@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fewlabel.llm import mixing, near_vectors, ngram_join, packing, pii, quality_ledger, rule_ensemble, token_counts, toxicity, url_rules
+from fewlabel.llm import mixing, near_vectors, ngram_join, packing, pii, quality_ledger, rule_ensemble, sharding, token_counts, toxicity, url_rules
 from fewlabel.llm.common import stored, table
 from fewlabel.session import kept_path
 
@@ -132,3 +132,13 @@ def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and class of every vector at a cosine of 0.95; the first of each class is kept."""
     found = near_vectors.near_duplicates(table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in 24 shuffled shards of equal row counts."""
+    size = sharding.record_size("text")
+    placed = sharding.shuffle_into_shards(table(spark, folder, "documents"), 24, size)
+    return placed.select("row.*", "shard", "slot").select(
+        "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
