@@ -5,13 +5,14 @@ class, used as given and never renormalised) and returns a double column.
 Logs are natural; ``0 ln 0`` counts as 0. A null array gives null.
 
 The entropy-based distance index (EDI) and the ERP confidence derived from it
-follow equations 12 and 22 of Kim & Kim, "A new uncertainty measure for
-classification" (Stochastic Environmental Research and Risk Assessment, 2016,
-doi:10.1007/s00477-016-1310-y); entropy is Shannon's (equation 3 there).
+follow equations 12 and 22 of doi:10.1007/s00477-016-1310-y; entropy is
+Shannon's (equation 3 there).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -89,8 +90,10 @@ SCORES = {
 }
 
 
-def score_by_name(name: str):
-    """The score function for a setting name, ignoring case."""
+def score_by_name(name: str | Callable[[Column], Column]) -> Callable[[Column], Column]:
+    """The score function for a setting name, ignoring case; a function is returned as it is."""
+    if callable(name):
+        return name
     key = name.strip().lower()
     if key not in SCORES:
         raise ValueError(f"unknown uncertainty measure {name!r}; known: {sorted(SCORES)}")

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fewlabel.jobs.tables import clean, clean_wanted, table
+from fewlabel.jobs.tables import clean, clean_delivered, clean_wanted, delivered_samples, table
+from fewlabel.operators import cleaning as C
 from fewlabel.operators import domains as D
 from fewlabel.operators import splits as S
 from fewlabel.operators.pools import append_acquired as _append
 from fewlabel.operators.pools import pool_to_training as _pool_to_training
 from fewlabel.plans import experiment as E
-from fewlabel.session import work_path
+from fewlabel.session import kept_path, work_path
 from fewlabel.sources import sinks
+from fewlabel.sources.experiments import ExperimentStore, files_version
+
+log = logging.getLogger(__name__)
 
 TARGET = "Nebraska"
 SEED = 42
@@ -44,11 +52,14 @@ def single_domain_pool(spark: SparkSession, folder: str, source: str = "South Da
 
 
 def _target(spark, folder):
-    return D.target_rows(clean_wanted(spark, folder), TARGET)
+    return D.target_rows(D.wanted_rows(clean_delivered(spark, folder)), TARGET)
 
 
 def split_target(spark: SparkSession, folder: str, train: int = SPLIT.train) -> DataFrame:
-    return S.split_target(_target(spark, folder), test=SPLIT.test, train=train, seed=SEED)
+    """Test, seed and pool rows of the target; fails if it cannot hold the test and seed sets."""
+    rows = _target(spark, folder)
+    E.check_capacity(rows, replace(SPLIT, train=train, population=0))
+    return S.split_target(rows, test=SPLIT.test, train=train, seed=SEED)
 
 
 def sample_population(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +97,7 @@ def take_next(spark: SparkSession, folder: str, budget: int = 2000) -> DataFrame
 
 
 def append_acquired(spark: SparkSession, folder: str) -> DataFrame:
-    c = clean(spark, folder, require_domain=False).select("details_id", "label", "features")
+    c = clean_delivered(spark, folder, require_domain=False).select("details_id", "label", "features")
     seed_ids = split_target(spark, folder).where(F.col("role") == "seed").select("details_id")
     training = c.join(seed_ids, "details_id", "left_semi").withColumn("step", F.lit(0))
     acquired = take_next(spark, folder).join(c, "details_id")
@@ -126,48 +137,62 @@ def resolve_pool(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def effective_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Budgets cut to their pools; the log warns of the runs whose budget was cut."""
     runs = table(spark, folder, "experiment_runs")
     resolved = D.resolve_pool(runs, clean(spark, folder))
-    return D.effective_budget(runs, resolved, clean_wanted(spark, folder))
+    budgets = D.effective_budget(runs, resolved, clean_wanted(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    cut = budgets.where("truncated").agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
+    if cut[0]:
+        log.warning("the budgets of %d runs, from run %d to run %d, were cut to the size of their pools", *cut)
+    return budgets
 
 
 # ------------------------------------------------------------------ storage
 def prepare_experiment(spark: SparkSession, folder: str) -> DataFrame:
     """Splits and source pool, written partitioned, returned as one table.
 
-    Splits are written by iteration and role, the source pool by domain key.
+    Splits are written by iteration and role, the source pool by domain key,
+    and rejected pixels to a quarantine with their reasons. Nothing is written
+    when the split does not fit.
     """
-    c = clean(spark, folder)
-    exp = E.prepare(c, SPLIT)
+    ingested = C.ingest(delivered_samples(spark, folder))
+    exp = E.prepare(clean_delivered(spark, folder), SPLIT)
     base = work_path(spark, "experiment")
+    ingested.quarantine.write.parquet(f"{base}/quarantine")
     sinks.write_partitioned(exp.splits, f"{base}/splits", ["iteration", "role"])
     sinks.write_pools(exp.source, f"{base}/source")
-    splits = spark.read.parquet(f"{base}/splits")
-    source = spark.read.parquet(f"{base}/source").drop("domain_key")
-    return E.as_one_table(E.Experiment(splits.select(*exp.splits.columns), source.select("details_id", "domain", "label")))
+    splits = sinks.read_back(spark, f"{base}/splits", exp.splits)
+    source = spark.read.parquet(f"{base}/source").select("details_id", "domain", "label")
+    return E.as_one_table(E.Experiment(splits, source))
 
 
-def _stored_splits(spark: SparkSession, folder: str):
-    c = clean(spark, folder)
-    exp = E.prepare(c, SPLIT)
-    path = work_path(spark, "splits")
-    sinks.write_splits(E.split_with_features(exp.splits, c), path)
-    return c, path
+def stored_splits(spark: SparkSession, folder: str, iterations: range) -> DataFrame:
+    """Split rows with features of the iterations, from storage; missing ones are written first."""
+    inputs = [f"{folder.rstrip('/')}/{name}.parquet" for name in ("crop_samples", "target_samples")]
+    store = ExperimentStore(spark, kept_path(spark, "experiments"), SPLIT, files_version(spark, inputs))
+
+    def build(missing: list[int]) -> DataFrame:
+        rows = clean_delivered(spark, folder)
+        target = D.target_rows(D.wanted_rows(rows), TARGET)
+        E.check_capacity(target, SPLIT)
+        first, last = missing[0], missing[-1]
+        drawn = E.draw_splits(target, replace(SPLIT, iterations=last - first + 1), first)
+        return E.split_with_features(drawn.where(F.col("iteration").isin(missing)), rows)
+
+    store.ensure(iterations, build)
+    return store.read(iterations)
 
 
 def write_splits(spark: SparkSession, folder: str) -> DataFrame:
-    _, path = _stored_splits(spark, folder)
-    return spark.read.parquet(path).select("iteration", "role", "details_id", "domain", "label", "features")
+    """Every iteration's test, seed, pool and population rows, read back from storage."""
+    rows = stored_splits(spark, folder, range(SPLIT.iterations))
+    return rows.select("iteration", "role", "details_id", "domain", "label", "features")
 
 
 def read_split(spark: SparkSession, folder: str, iteration: int = 7) -> DataFrame:
     """One iteration's test, seed, pool and population rows from stored splits."""
-    _, path = _stored_splits(spark, folder)
-    return (
-        spark.read.parquet(path)
-        .where(F.col("iteration") == iteration)
-        .select("role", "details_id", "domain", "label", "features")
-    )
+    rows = stored_splits(spark, folder, range(iteration, iteration + 1))
+    return rows.select("role", "details_id", "domain", "label", "features")
 
 
 def write_pools(spark: SparkSession, folder: str) -> DataFrame:

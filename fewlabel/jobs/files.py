@@ -2,35 +2,57 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fewlabel.jobs.tables import raw_samples, table
 from fewlabel.schema import CLASS, FEATURE, FIELD, OMIT
+from fewlabel.session import work_path
 from fewlabel.sources import role_files as R
 
+log = logging.getLogger(__name__)
+
 DISCOVER_PATTERNS = ("kansas", "feature10", "iter1")
+REPORTED = 20  # entries that the log names; the written report has all
+
+STUDY = {"target": "Kansas", "iteration": 1, "num_features": 10}
+NAMED_FILES = {
+    "training": ["usa_Kansas_sparse_feature10_iter10_unit.csv"],
+    "pooled": ["usa_Kansas_train_feature10_iter1_unit.csv", "usa_Kansas_train_feature10_iter10_unit.csv"],
+}
 
 
 def discover_files(spark: SparkSession, folder: str) -> DataFrame:
-    return R.discover_files(table(spark, folder, "role_files"), DISCOVER_PATTERNS).files
+    """CSV files that match every pattern; other matching entries are written to a report of their own."""
+    found = R.discover_files(table(spark, folder, "role_files"), DISCOVER_PATTERNS)
+    report = work_path(spark, "not_csv")
+    found.not_csv.write.parquet(report)
+    entries = [r["file_name"] for r in spark.read.parquet(report).orderBy("file_id").limit(REPORTED).collect()]
+    if entries:
+        log.warning("not CSV files, listed in %s: %s", report, entries)
+    return found.files
+
+
+def _role_tables(spark: SparkSession, folder: str, named=None) -> DataFrame:
+    return R.load_role_files(
+        table(spark, folder, "study_files"),
+        table(spark, folder, "study_lines"),
+        table(spark, folder, "column_roles"),
+        **STUDY,
+        named=named,
+    ).rows
 
 
-def discover_not_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Entries that match every pattern but are not CSV files."""
-    return R.discover_files(table(spark, folder, "role_files"), DISCOVER_PATTERNS).not_csv
+def load_role_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Training, testing, population and pooled rows of the Kansas study, from discovered files."""
+    return _role_tables(spark, folder)
 
 
-def load_role_files(spark: SparkSession, folder: str) -> DataFrame:
-    t = R.load_role_files(
-        table(spark, folder, "role_files"),
-        table(spark, folder, "csv_lines"),
-        table(spark, folder, "column_roles"),
-        target="Kansas",
-        iteration=1,
-        num_features=10,
-    )
-    return t.rows
+def load_named_role_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The same study with training and pooled rows from files that the user names."""
+    return _role_tables(spark, folder, NAMED_FILES)
 
 
 def csv_entries(listing: DataFrame) -> DataFrame:
@@ -52,22 +74,15 @@ def derive_pixel_id(spark: SparkSession, folder: str) -> DataFrame:
     return R.derive_pixel_id(std).select("FieldID", "PixelID", "Class")
 
 
-def rename_features(spark: SparkSession, folder: str, target: str = "Kansas", iteration: int = 1) -> DataFrame:
-    """Rows of the target's iteration files with features renamed by the
-    training file's header order (looked up by name in every file)."""
-    listing = table(spark, folder, "role_files")
+def rename_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the Kansas study files with features renamed by the training
+    file's header order (looked up by name in every file)."""
     roles = R.roles_from_table(table(spark, folder, "column_roles"))
-    name = F.col("file_name")
-    files = listing.where(
-        R.visible(name) & R.is_csv(name) & R.matches_all(name, [target.lower(), f"iter{iteration}"])
-    )
-    train_id = files.where(name.rlike("(?i)sparse")).agg(F.min("file_id")).first()[0]
-    if train_id is None:
-        raise FileNotFoundError(f"no training file for {target} iteration {iteration}")
-    lines = table(spark, folder, "csv_lines")
-    parsed = R.with_headers(R.parse_lines(lines.join(files.select("file_id"), "file_id", "left_semi")))
-    header = parsed.where(F.col("file_id") == train_id).select("header").first()
-    names = R.feature_mapping([h for h in header["header"] if h], roles)
+    listing = table(spark, folder, "study_files").where(R.names_domain(F.col("file_name"), STUDY["target"]))
+    files = R.find_role_files(listing, **STUDY)
+    lines = table(spark, folder, "study_lines").join(files.select("file_id"), "file_id", "left_semi")
+    parsed = R.with_headers(R.parse_lines(lines))
+    names = R.feature_mapping(R.training_header(parsed, files), roles)
     return parsed.select(
         "file_id",
         F.col("line_no").cast("int").alias("line_no"),

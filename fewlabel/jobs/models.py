@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fewlabel.jobs.experiment import SPLIT, other_pool_rows
-from fewlabel.jobs.tables import clean
+from fewlabel.jobs.experiment import SPLIT, extend_holdout, other_pool_rows, split_target
+from fewlabel.jobs.tables import clean, clean_delivered
 from fewlabel.models.forest import SMALL_TREES, Forest, ForestSettings, fit_forest, tune
 from fewlabel.operators import splits as S
 from fewlabel.operators.cleaning import same_domain
-from fewlabel.operators.domains import target_rows, wanted_rows
+from fewlabel.operators.domains import wanted_rows
 from fewlabel.plans.learning import ForestModels, holdout_score as _holdout_score
 from fewlabel.session import work_path
 
@@ -60,9 +60,8 @@ def save_model(spark: SparkSession, folder: str) -> DataFrame:
 def tuning_rows(spark: SparkSession, folder: str, extra: int = 200) -> DataFrame:
     """Seed rows of the Nebraska split plus the first ``extra`` rows of the
     shuffled cross-domain pool."""
-    c = wanted_rows(clean(spark, folder, require_domain=False))
-    tgt = target_rows(c.where(F.col("domain").isNotNull()), SPLIT.target)
-    seed_ids = S.split_target(tgt, test=SPLIT.test, train=SPLIT.train, seed=SEED).where(F.col("role") == "seed")
+    c = wanted_rows(clean_delivered(spark, folder, require_domain=False))
+    seed_ids = split_target(spark, folder).where(F.col("role") == "seed")
     order = S.shuffle_order(other_pool_rows(spark, folder), seed=SEED)
     first = order.where(F.col("pool_order") <= extra).select("details_id")
     ids = seed_ids.select("details_id").unionByName(first)
@@ -85,9 +84,8 @@ def tune_forest(spark: SparkSession, folder: str, trees=(100, 250, 500)) -> Data
 def tune_then_refit(spark: SparkSession, folder: str, sizes=(50, 100, 200)) -> DataFrame:
     """Search once on the seed plus 200 pool rows (small forests), then refit
     the winner on the seed plus the first 50, 100 and 200 pool rows."""
-    c = wanted_rows(clean(spark, folder, require_domain=False))
-    tgt = target_rows(c.where(F.col("domain").isNotNull()), SPLIT.target)
-    seed_ids = S.split_target(tgt, test=SPLIT.test, train=SPLIT.train, seed=SEED).where(F.col("role") == "seed").select("details_id")
+    c = wanted_rows(clean_delivered(spark, folder, require_domain=False))
+    seed_ids = split_target(spark, folder).where(F.col("role") == "seed").select("details_id")
     order = S.shuffle_order(other_pool_rows(spark, folder), seed=SEED)
     search = tune(tuning_rows(spark, folder), n_candidates=30, folds=5, seed=SEED, trees=SMALL_TREES, id_col="details_id", refit=False)
     iowa = c.where(same_domain("domain", "Iowa")).select("details_id", "features")
@@ -104,10 +102,8 @@ def tune_then_refit(spark: SparkSession, folder: str, sizes=(50, 100, 200)) -> D
 def holdout_score(spark: SparkSession, folder: str, rounds: int = 20, num_trees: int = 20) -> DataFrame:
     """Validation accuracy per holdout round (seed of 40 plus 30 acquired
     rows on the training side), and their mean under round null."""
-    from fewlabel.jobs.experiment import extend_holdout
-
     splits = extend_holdout(spark, folder)
-    training = clean(spark, folder, require_domain=False).select("details_id", "label", "features")
+    training = clean_delivered(spark, folder, require_domain=False).select("details_id", "label", "features")
     res = _holdout_score(ForestModels(ForestSettings(num_trees=num_trees, seed=SEED)), training, splits)
     vals = [a for _, a in res if a is not None]
     rows = [(int(r), a) for r, a in res] + [(None, sum(vals) / len(vals) if vals else None)]

@@ -89,7 +89,7 @@ def metrics_by_run_step(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def custom_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return M.named_metrics(_preds(spark, folder), M.BUILT_IN_METRICS)
+    return M.named_metrics(_preds(spark, folder), M.METRICS)
 
 
 def curve_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,17 @@ def raw_samples(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw_samples(spark, f"{folder.rstrip('/')}/crop_samples.parquet")
 
 
+def delivered_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows of both deliveries: the sample table and the further rows of the target domain."""
+    more = read_raw_samples(spark, f"{folder.rstrip('/')}/target_samples.parquet")
+    return raw_samples(spark, folder).unionByName(more)
+
+
+def clean_delivered(spark: SparkSession, folder: str, require_domain: bool = True) -> DataFrame:
+    """Clean current rows of both deliveries, persisted like :func:`clean`."""
+    return clean_rows(delivered_samples(spark, folder), require_domain).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def clean(spark: SparkSession, folder: str, require_domain: bool = True) -> DataFrame:
     """Clean current rows of the sample table (one per pixel).
 

@@ -7,9 +7,9 @@ shuffle carries one row per distinct pair instead of one per prediction.
 
 from __future__ import annotations
 
-from typing import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -50,51 +50,83 @@ def macro_f1(preds: DataFrame, group_cols=("run_id", "step"), label="label", pre
     return per_class.groupBy(*g).agg(F.avg(f1).alias("macro_f1"))
 
 
-def error_count(preds: DataFrame, group_cols=("run_id", "step"), label="label", prediction="prediction") -> DataFrame:
-    """Rows whose prediction is null or differs from the label."""
-    wrong = ~F.coalesce(F.col(label) == F.col(prediction), F.lit(False))
-    return preds.groupBy(*group_cols).agg(F.count(F.when(wrong, 1)).cast("double").alias("error_count"))
+# A metric is an expression over ``counts``, an array of (label, prediction, n)
+# with one entry per distinct pair, so any number of metrics costs one count.
+Metric = Callable[[Column], Column]
 
 
-def metrics_by_group(preds: DataFrame, group_cols=("run_id", "step"), label="label", prediction="prediction") -> DataFrame:
-    """``n_rows``, accuracy and macro F1 per group (macro F1 null when every
-    prediction of the group is null)."""
+def counts_by_group(preds: DataFrame, group_cols=("run_id", "step"), label="label", prediction="prediction") -> DataFrame:
+    """``counts`` per group: how often each label got each prediction (null for none)."""
     g = list(group_cols)
-    base = preds.groupBy(*g).agg(
-        F.count("*").alias("n_rows"),
-        F.avg(F.coalesce(F.col(label) == F.col(prediction), F.lit(False)).cast("double")).alias("accuracy"),
-    )
-    return base.join(macro_f1(preds, g, label, prediction), g, "left").select(*g, "n_rows", "accuracy", "macro_f1")
+    pairs = preds.groupBy(*g, F.col(label).alias("_y"), F.col(prediction).alias("_p")).agg(F.count("*").alias("_n"))
+    entry = F.struct(F.col("_y").alias("label"), F.col("_p").alias("prediction"), F.col("_n").alias("n"))
+    return pairs.groupBy(*g).agg(F.sort_array(F.collect_list(entry)).alias("counts"))
+
+
+def _total(counts: Column, where: Callable[[Column], Column] | None = None) -> Column:
+    kept = F.filter(counts, where) if where else counts
+    return F.aggregate(kept, F.lit(0).cast("long"), lambda s, c: s + c["n"])
+
+
+def _mean(values: Column) -> Column:
+    """Mean of an array of doubles; null for an empty one."""
+    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda s, v: s + v), F.size(values))
+
+
+def row_count(counts: Column) -> Column:
+    return _total(counts)
+
+
+def error_count(counts: Column) -> Column:
+    """Rows whose prediction is null or differs from the label."""
+    return _total(counts, lambda c: ~c["label"].eqNullSafe(c["prediction"]) | c["prediction"].isNull())
 
 
-MetricFn = Callable[[DataFrame, list], DataFrame]
+def accuracy_score(counts: Column) -> Column:
+    """Share of rows predicted correctly; a null prediction counts as wrong."""
+    return F.try_divide(_total(counts) - error_count(counts), _total(counts)).cast("double")
+
+
+def macro_f1_score(counts: Column) -> Column:
+    """As :func:`macro_f1`: rows without a prediction are left out; null if none remains."""
+    kept = F.filter(counts, lambda c: c["prediction"].isNotNull())
+    classes = F.array_union(F.transform(kept, lambda c: c["label"]), F.transform(kept, lambda c: c["prediction"]))
+
+    def f1(k: Column) -> Column:
+        hits = _total(kept, lambda c: (c["label"] == k) & (c["prediction"] == k))
+        sides = _total(kept, lambda c: c["label"] == k) + _total(kept, lambda c: c["prediction"] == k)
+        return 2 * hits / sides
+
+    return _mean(F.transform(classes, f1))
+
+
+def worst_recall(counts: Column) -> Column:
+    """The least share of a label's rows that are predicted correctly, over all labels."""
+    labels = F.array_distinct(F.transform(counts, lambda c: c["label"]))
+    recall = lambda k: _total(counts, lambda c: (c["label"] == k) & (c["prediction"] == k)) / _total(counts, lambda c: c["label"] == k)
+    return F.array_min(F.transform(labels, recall))
 
-BUILT_IN_METRICS: dict[str, MetricFn] = {
-    "accuracy": lambda df, g: accuracy(df, g),
-    "macro_f1": lambda df, g: macro_f1(df, g),
-    "error_count": lambda df, g: error_count(df, g),
-}
 
+METRICS: dict[str, Metric] = {"accuracy": accuracy_score, "macro_f1": macro_f1_score, "error_count": error_count}
 
-def named_metrics(preds: DataFrame, metrics: dict[str, MetricFn], group_cols=("run_id", "step")) -> DataFrame:
-    """Long table ``group_cols, metric, score`` of user-named scorers.
 
-    Each scorer takes (predictions, group columns) and returns the group
-    columns plus one score column; groups where it is undefined are left out.
-    The input is read once if it is cached by the caller.
+def metrics_by_group(preds: DataFrame, group_cols=("run_id", "step"), label="label", prediction="prediction") -> DataFrame:
+    """``n_rows``, accuracy and macro F1 per group (macro F1 null when every
+    prediction of the group is null)."""
+    counts = counts_by_group(preds, group_cols, label, prediction)
+    measured = {"n_rows": row_count, "accuracy": accuracy_score, "macro_f1": macro_f1_score}
+    return counts.select(*group_cols, *(m(F.col("counts")).alias(n) for n, m in measured.items()))
+
+
+def named_metrics(preds: DataFrame, metrics: Mapping[str, Metric], group_cols=("run_id", "step")) -> DataFrame:
+    """Long table ``group_cols, metric, score`` of any metrics, from one count of the predictions.
+
+    Groups where a metric is null are left out.
     """
-    g = list(group_cols)
-    out = None
-    for name, fn in metrics.items():
-        res = fn(preds, g)
-        score_col = [c for c in res.columns if c not in g]
-        if len(score_col) != 1:
-            raise ValueError(f"metric {name!r} must return one score column, got {score_col}")
-        part = res.select(*g, F.lit(name).alias("metric"), F.col(score_col[0]).cast("double").alias("score")).where(
-            F.col("score").isNotNull()
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    counts = counts_by_group(preds, group_cols)
+    scored = [F.struct(F.lit(n).alias("metric"), m(F.col("counts")).cast("double").alias("score")) for n, m in metrics.items()]
+    rows = counts.select(*group_cols, F.explode(F.array(*scored)).alias("_s"))
+    return rows.select(*group_cols, "_s.metric", "_s.score").where(F.col("score").isNotNull())
 
 
 def curve_summary(metrics: DataFrame, run_col="run_id") -> DataFrame:

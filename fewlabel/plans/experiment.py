@@ -39,24 +39,29 @@ def check_capacity(target: DataFrame, s: SplitSettings) -> int:
     return n
 
 
-def prepare(clean: DataFrame, s: SplitSettings = SplitSettings(), check: bool = True) -> Experiment:
-    """Splits of the target domain for every iteration and the source pool.
-
-    Fails before writing anything when the target cannot hold the split.
-    """
-    rows = wanted_rows(clean, s.wanted)
-    target = target_rows(rows, s.target)
-    if check:
-        check_capacity(target, s)
-    splits = repeat_splits(
+def draw_splits(target: DataFrame, s: SplitSettings, first_iteration: int = 0) -> DataFrame:
+    """Roles of the target's rows in ``s.iterations`` iterations from the first one on."""
+    return repeat_splits(
         target,
         iterations=s.iterations,
+        first_iteration=first_iteration,
         test=s.test,
         train=s.train,
         population=s.population,
         seed=s.seed,
         carry=("domain", "label"),
     ).select("iteration", "details_id", "domain", "label", "role", "in_population")
+
+
+def prepare(clean: DataFrame, s: SplitSettings = SplitSettings()) -> Experiment:
+    """Splits of the target domain for every iteration and the source pool.
+
+    Fails before writing anything when the target cannot hold the split.
+    """
+    rows = wanted_rows(clean, s.wanted)
+    target = target_rows(rows, s.target)
+    check_capacity(target, s)
+    splits = draw_splits(target, s)
     source = other_domain_pool(rows, s.target).select("details_id", "domain", "label")
     return Experiment(splits, source)
 
@@ -78,7 +83,3 @@ def split_with_features(splits: DataFrame, clean: DataFrame) -> DataFrame:
     """Split rows with the clean row's features (equi-join on details_id)."""
     return splits.join(clean.select("details_id", "features"), "details_id")
 
-
-def read_iteration(stored: DataFrame, iteration: int) -> DataFrame:
-    """One iteration of a stored split dataset (partition-pruned)."""
-    return stored.where(F.col("iteration") == iteration)

@@ -11,16 +11,18 @@ the line text, with values aligned to columns by each file's own header.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fewlabel.schema import CLASS, FEATURE, FIELD, OMIT, PIXEL, ColumnMapError, NotCSVError
 
-# Widest header the parser accepts; wider lines keep their first fields.
-MAX_FIELDS = 64
+# One field of a CSV line and the comma after it; quoted fields may hold commas and doubled quotes.
+FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
 MISSING_TOKENS = ("", "NA")
 
 
@@ -59,15 +61,18 @@ def discover_files(listing: DataFrame, patterns) -> Discovered:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Split CSV line text into an array of fields, honouring double quotes.
+    """Split CSV line text into an array of all its fields, honouring double quotes.
 
     'NA' and empty fields become null. Output: ``file_id, line_no, fields``.
     """
-    schema = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
-    parsed = F.from_csv(F.col("text"), schema, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-    fields = F.array(*[parsed.getField(f"c{i}") for i in range(MAX_FIELDS)])
-    clean = F.transform(fields, lambda v: F.when(trimmed_in(v, MISSING_TOKENS), F.lit(None)).otherwise(v))
-    return lines.select("file_id", "line_no", clean.alias("fields"))
+    raw = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(FIELD_PATTERN), F.lit(1))
+
+    def unquoted(v: Column) -> Column:
+        inner = F.replace(v.substr(F.lit(2), F.length(v) - 2), F.lit('""'), F.lit('"'))
+        return F.when(v.startswith('"') & v.endswith('"') & (F.length(v) > 1), inner).otherwise(v)
+
+    fields = F.transform(F.transform(raw, unquoted), lambda v: F.when(~trimmed_in(v, MISSING_TOKENS), v))
+    return lines.select("file_id", "line_no", fields.alias("fields"))
 
 
 def trimmed_in(v: Column, tokens) -> Column:
@@ -206,9 +211,13 @@ ROLE_PATTERNS = {
 OPTIONAL_ROLES = ("population",)
 
 
-def name_domain(domain: str) -> str:
-    """A domain as it appears in file names: '_' for spaces."""
-    return domain.strip().replace(" ", "_")
+def names_domain(name: Column, domain: str) -> Column:
+    """A file name that holds the domain, ignoring case: 'Kansas' is not in 'Arkansas'.
+
+    Spaces of the domain are underscores in file names, or missing.
+    """
+    words = "_?".join(re.escape(w) for w in domain.split())
+    return name.rlike(f"(?i)(?<![a-z]){words}(?![a-z])")
 
 
 @dataclass(frozen=True)
@@ -219,6 +228,63 @@ class RoleTables:
     feature_names: dict
 
 
+def find_role_files(
+    listing: DataFrame,
+    *,
+    target: str,
+    iteration: int,
+    num_features: int,
+    sources=None,
+    named: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """``role`` and ``file_id`` of the files of one experiment.
+
+    A file is discovered for a role when its name ends '.csv', is not hidden,
+    and contains (ignoring case) ``feature<num_features>`` and
+    ``iter<iteration>`` (with no further digit), the role word and a domain: the
+    target for training and testing, any of ``sources`` (default: any domain)
+    for the others. A role in ``named`` holds the entries with exactly those
+    file names instead, whatever these contain. A name that is not listed, or a
+    required role without files, is an error.
+    """
+    named = dict(named or {})
+    unknown = [r for r in named if r not in ROLE_PATTERNS]
+    if unknown:
+        raise ValueError(f"unknown roles {unknown}; known are {list(ROLE_PATTERNS)}")
+    name = F.col("file_name")
+    wanted = sorted({n for names in named.values() for n in names})
+    listed = {r[0] for r in listing.where(name.isin(wanted)).select("file_name").distinct().collect()} if wanted else set()
+    if set(wanted) - listed:
+        raise FileNotFoundError(f"named files are not listed: {sorted(set(wanted) - listed)}")
+
+    ok = visible(name) & is_csv(name) & matches_all(name, [f"feature{num_features}", f"iter{iteration}"])
+    discovered = F.lit(None).cast("string")
+    for role, (word, target_only) in reversed(ROLE_PATTERNS.items()):
+        domains = [target] if target_only else list(sources or [])
+        fits = name.rlike("(?i)" + word)
+        if domains:
+            fits = fits & reduce(or_, (names_domain(name, d) for d in domains))
+        discovered = F.when(fits, role).otherwise(discovered)
+    discovered = F.when(ok & ~discovered.isin(*named), discovered) if named else F.when(ok, discovered)
+    by_name = [F.when(name.isin(*names), role) for role, names in named.items() if names]
+    roles = F.array_compact(F.array(discovered, *by_name))
+    files = listing.select("file_id", F.explode(roles).alias("role"))
+    present = {r["role"] for r in files.select("role").distinct().collect()}
+    missing = [r for r in ROLE_PATTERNS if r not in present and r not in OPTIONAL_ROLES]
+    if missing:
+        raise FileNotFoundError(f"no files for required roles {missing} (target {target}, iteration {iteration})")
+    return files
+
+
+def training_header(parsed: DataFrame, files: DataFrame) -> list[str]:
+    """Column names of the training file with the lowest id, which fixes the order of features."""
+    first = files.where(F.col("role") == "training").agg(F.min("file_id")).first()[0]
+    header = parsed.where(F.col("file_id") == first).select("header").first()
+    if header is None:
+        raise NotCSVError(f"training file {first} has no data lines")
+    return [h for h in header["header"] if h is not None]
+
+
 def load_role_files(
     listing: DataFrame,
     lines: DataFrame,
@@ -228,42 +294,22 @@ def load_role_files(
     iteration: int,
     num_features: int,
     sources=None,
+    named: Mapping[str, Sequence[str]] | None = None,
 ) -> RoleTables:
     """Find, parse and standardize the training, testing, population and
     pooled files of one experiment.
 
-    A file qualifies when its name ends '.csv', is not hidden, and contains
-    (ignoring case) ``feature<num_features>``, ``iter<iteration>`` (with no
-    further digit), the role word and a domain: the target for training and
-    testing, any of ``sources`` (default: any domain) for the others. A
-    required role without files is an error. Feature columns are numbered in
-    the header order of the training file with the lowest id; every file is
-    aligned by header name, so reordered headers map to the same FeatureN.
+    :func:`find_role_files` tells which files belong to a role. Feature columns
+    are numbered in the header order of the training file with the lowest id;
+    every file is aligned by header name, so reordered headers map to the same
+    FeatureN.
     """
     mapping = roles_from_table(column_roles) if isinstance(column_roles, DataFrame) else column_roles
-    base = [f"feature{num_features}", f"iter{iteration}"]
-    name = F.col("file_name")
-    ok = listing.where(visible(name) & is_csv(name) & matches_all(name, base))
-    role_col = None
-    for role, (word, target_only) in ROLE_PATTERNS.items():
-        doms = [name_domain(target)] if target_only else ([name_domain(s) for s in sources] if sources else [])
-        cond = name.rlike("(?i)" + word)
-        if doms:
-            cond = cond & F.lower(name).rlike("|".join(re.escape(d.lower()) for d in doms))
-        if role == "pooled":
-            cond = cond & ~name.rlike("(?i)test")
-        role_col = F.when(cond, role) if role_col is None else role_col.when(cond, role)
-    files = ok.withColumn("role", role_col).where(F.col("role").isNotNull()).select("file_id", "role")
-    present = {r["role"] for r in files.select("role").distinct().collect()}
-    missing = [r for r in ROLE_PATTERNS if r not in present and r not in OPTIONAL_ROLES]
-    if missing:
-        raise FileNotFoundError(f"no files for required roles {missing} (target {target}, iteration {iteration})")
-    parsed = with_headers(parse_lines(lines.join(files.select("file_id"), "file_id", "left_semi")))
-    train_file = files.where(F.col("role") == "training").agg(F.min("file_id")).first()[0]
-    header = parsed.where(F.col("file_id") == train_file).select("header").first()
-    if header is None:
-        raise NotCSVError(f"training file {train_file} has no data lines")
-    header_names = [h for h in header["header"] if h is not None]
+    files = find_role_files(
+        listing, target=target, iteration=iteration, num_features=num_features, sources=sources, named=named
+    )
+    parsed = with_headers(parse_lines(lines.join(files.select("file_id").distinct(), "file_id", "left_semi")))
+    header_names = training_header(parsed, files)
     names = feature_mapping(header_names, mapping)
     if len(names) != num_features:
         raise ColumnMapError(f"training header has {len(names)} features, expected {num_features}")

@@ -20,7 +20,7 @@ def test_macro_f1_counts_classes_from_either_side(spark):
     assert f1[(1, 1)] == 0.0
     acc = {(r[0], r[1]): r[2] for r in M.accuracy(df).collect()}
     assert acc[(1, 0)] == 0.5 and acc[(1, 1)] == 0.0
-    errs = {(r[0], r[1], r[2]): r[3] for r in M.named_metrics(df, M.BUILT_IN_METRICS).collect()}
+    errs = {(r[0], r[1], r[2]): r[3] for r in M.named_metrics(df, M.METRICS).collect()}
     assert errs[(1, 0, "error_count")] == 2.0
 
 

@@ -72,6 +72,33 @@ def test_missing_required_role_is_an_error(spark, listing, lines):
         R.load_role_files(listing, lines, ROLES, target="Iowa", iteration=1, num_features=3)
 
 
+def test_named_files_replace_discovered_ones(spark, listing, lines):
+    named = {"pooled": ["usa_Nebraska_train_feature3_iter1_unit.csv", "usa_Kansas_sparse_feature3_iter1_unit.csv"]}
+    args = dict(target="Kansas", iteration=1, num_features=3)
+    rows = R.load_role_files(listing, lines, ROLES, **args, named=named).rows
+    assert {(r["role"], r["file_id"]) for r in rows.collect()} == {
+        ("training", 1), ("pooled", 1), ("testing", 2), ("population", 9), ("pooled", 4)}
+    with pytest.raises(FileNotFoundError, match="missing.csv"):
+        R.load_role_files(listing, lines, ROLES, **args, named={"training": ["missing.csv"]})
+
+
+def test_a_domain_does_not_match_inside_another_word(spark):
+    # Made-up file names.
+    names = ["usa_Arkansas_test.csv", "USA_KANSAS_test.csv", "usa_NorthDakota_test.csv", "usa_north_dakota_2.csv"]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    match = lambda d: [r["n"] for r in df.where(R.names_domain(F.col("n"), d)).collect()]
+    assert match("Kansas") == names[1:2] and match("North Dakota") == names[2:]
+
+
+def test_lines_keep_all_their_fields(spark):
+    # Made-up lines: 70 columns, and quotes around commas and quotes.
+    wide = ",".join(str(i) for i in range(70))
+    texts = [wide, 'a,"b, ""c""",', ',,"",NA', '"x"y,"open', ""]
+    df = spark.createDataFrame([(1, i, t) for i, t in enumerate(texts)], "file_id long, line_no int, text string")
+    got = [r["fields"] for r in R.parse_lines(df).orderBy("line_no").collect()]
+    assert got == [wide.split(","), ["a", 'b, "c"', None], [None] * 4, ['"x"y', '"open'], [None]]
+
+
 def test_standardize_requires_one_field_and_class(spark):
     df = spark.createDataFrame([(1, 2, 0.5, "x")], "details_id long, value long, x2gr_sin_t1 double, junk string")
     out = R.derive_pixel_id(R.standardize(df, {"details_id": FIELD, "value": CLASS, "x2gr_sin_t1": FEATURE}))
