@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import sys
 import types
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fewlabel.session import work_path
 
+T = TypeVar("T")
+
 #: White space between words, as a regular expression: space, tab to carriage return.
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
@@ -38,11 +42,37 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_GAP), "")
 
 
-def worker_memo(name: str) -> dict:
-    """A dictionary that lives as long as the Python worker process.
+def worker_memo(owner: object, make: Callable[[], T]) -> T:
+    """What ``make`` gives, kept by the Python worker process for later tasks.
 
-    Workers serve many tasks; what one task has loaded or computed under
-    ``name`` is there for the next one.
+    A worker keeps one thing at a time: another ``owner`` replaces it, so a long
+    chain of operators needs no more memory than the greediest of them.
     """
-    holder = sys.modules.setdefault("_fewlabel_worker_memo", types.ModuleType("_fewlabel_worker_memo"))
-    return holder.__dict__.setdefault(f"memo_{name}", {})
+    holder = sys.modules.setdefault("_fewlabel_worker_memo", types.ModuleType("_fewlabel_worker_memo")).__dict__
+    if holder.get("owner") != owner:
+        holder.pop("kept", None)
+        holder["kept"], holder["owner"] = make(), owner
+    return holder["kept"]
+
+
+class Memo(dict):
+    """Values by word, of about ``limit`` bytes at most; it starts anew when full."""
+
+    #: Bytes that an entry takes besides its letters, about.
+    ENTRY = 200
+
+    def __init__(self, limit: int = 48 << 20):
+        super().__init__()
+        self.limit, self.used = limit, 0
+
+    def keep(self, word: str, value: T, size: int = 0) -> T:
+        """Note a ``value`` of ``size`` bytes; a huge word is not worth its room."""
+        cost = self.ENTRY + 2 * len(word) + size
+        if cost > self.limit // 100:
+            return value
+        if self.used + cost > self.limit:
+            self.clear()
+            self.used = 0
+        self.used += cost
+        self[word] = value
+        return value

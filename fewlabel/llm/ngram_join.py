@@ -5,11 +5,12 @@ The overlap of two documents is at most the sum of the smaller counts in each
 coordinate. Boxes around points, as in an R-tree, bound it for many at a time,
 and pairs that no bound rules out are verified on their whole sets.
 
-Which points meet at all is decided by exact group keys. Two similar sets differ
-in few shingles, so more groups stay equal than can differ. Each document files
-itself under the contents of its fullest groups, just enough that any similar
-one is filed under one of the same keys (apart from sets whose few differences
-hit every group that is not empty, which hashing makes practically impossible).
+Which points meet at all is decided by rare shingles. Similar sets share four
+fifths of each, so in any order that all documents agree on, the first fifth of
+one and of the other have a shingle in common. The order puts rare shingles
+first, by counts over the whole corpus in a table of fixed size: each document
+files itself under its rarest fifth, and a passage that many documents share
+brings none of them together.
 
 Only links that connect are looked for: first each document is compared with
 its neighbours in its blocks, then blocks that still hold several components
@@ -18,10 +19,10 @@ are searched for links between these.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,12 +31,15 @@ from fewlabel.llm.common import stored
 from fewlabel.llm.components import connected_components, merged_components
 from fewlabel.llm.shingles import mix, shingle_set
 
-GROUPS = 64
+GROUPS = 256
 LEAF = 32
-#: Sets of up to this many shingles are filed under single shingles.
-SMALL = 32
+#: Slots in which shingles are counted, and the pieces in which tasks pass them on.
+SLOTS = 1 << 18
+PIECES = 64
 #: Nodes of a block, or of a part of a larger one, that are joined in one go.
 PART = 1000
+#: Rows of blocks that a task joins in one call, about.
+CALL = 20_000
 
 
 def similar(common, a, b):
@@ -48,28 +52,23 @@ def set_id(s: np.ndarray) -> int:
     return int(mix(np.array([np.add.reduce(mix(s)) + np.uint64(len(s))], dtype=np.uint64)).view(np.int64)[0])
 
 
-def group_keys(s: np.ndarray) -> np.ndarray:
-    """The keys that a set is filed under."""
-    n, keys = len(s), []
-    size_class = n.bit_length()
-    # A partner may be up to a quarter larger, in the next class.
-    for c in (size_class, size_class + 1)[: 2 if 5 * n >= 4 << size_class else 1]:
-        salt = np.uint64(c)
-        if 1 << c <= SMALL:
-            keys.append(mix(np.sort(mix(s))[: n - -(-4 * n // 5) + 1] + salt))
-            continue
-        groups = (1 << c) // 3 + 1
-        at = (mix(s + salt) % np.uint64(groups)).astype(np.int64)
-        order = np.argsort(at, kind="stable")
-        starts = np.flatnonzero(np.diff(at[order], prepend=-1))
-        content = np.add.reduceat(mix(s)[order], starts)
-        fullest = np.lexsort((content, -np.diff(starts, append=n)))[: n // 4 + 1]
-        keys.append(mix(content[fullest] * np.uint64(2) + np.uint64(1) + salt))
-    return np.unique(np.concatenate(keys)).view(np.int64)
+def slots(s: np.ndarray) -> np.ndarray:
+    return (s >> np.uint64(40)).astype(np.int64) % SLOTS
 
 
-def counts(s: np.ndarray) -> np.ndarray:
-    return np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+def rare_shingles(s: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """The rarest fifth of a set and one more; ``level`` is how common each slot is."""
+    order = np.lexsort((s, level[slots(s)]))
+    return s[order[: len(s) - -(-4 * len(s) // 5) + 1]].view(np.int64)
+
+
+def counts(s: np.ndarray) -> bytes:
+    """A set's point: how many of its shingles each group has. Most counts are small, so they are packed."""
+    return zlib.compress(np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes(), 1)
+
+
+def points(packed: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zlib.decompress, packed)), dtype=np.int32).reshape(-1, GROUPS)
 
 
 class Boxes:
@@ -121,20 +120,50 @@ def likeliest_pairs(nodes: int, found: Iterator[tuple[np.ndarray, np.ndarray, np
 
 
 def _sets(docs: DataFrame, key: str) -> DataFrame:
-    """``key``, number of shingles and set id of each document; null id for an empty set."""
+    """``key``, number of shingles, set id and ``counts`` of each document; null id for an empty set.
+
+    Each task adds rows of another kind, which hold a ``piece`` of its slot counts.
+    """
+    names = [key, "n_shingles", "_set", "piece", "counts"]
+    schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, n_shingles long, _set long, piece int, counts binary"
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, dtype=np.int64)
         for b in batches:
             sets = [shingle_set(t) for t in b.column(1).to_pylist()]
             ids = [set_id(s) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(map(len, sets), pa.int64()), pa.array(ids, pa.int64())], names=[key, "n_shingles", "_set"]
-            )
+            for first in range(0, len(sets), 500):
+                total += np.bincount(slots(np.concatenate(sets[first : first + 500])), minlength=SLOTS)
+            made = [pa.array(map(len, sets), pa.int64()), pa.array(ids, pa.int64()), pa.nulls(len(sets), pa.int32()), pa.array(map(counts, sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays([b.column(0), *made], names=names)
+        if total.any():
+            pieces = [zlib.compress(p.tobytes(), 1) for p in np.split(total, PIECES)]
+            none = [pa.nulls(PIECES, t) for t in (pa.int64(), pa.int64(), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*none, pa.array(range(PIECES), pa.int32()), pa.array(pieces, pa.binary())], names=names)
+
+    return docs.mapInArrow(run, schema)
 
-    return docs.mapInArrow(run, docs.select(key).schema.add("n_shingles", "long").add("_set", "long"))
 
+def _levels(sets: DataFrame) -> np.ndarray:
+    """How common the shingles of each slot are in all documents, as eighths of the count's logarithm."""
 
-def _filed(docs: DataFrame) -> DataFrame:
+    def add(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS // PIECES, dtype=np.int64)
+        for b in batches:
+            for counts in b.column("counts").to_pylist():
+                total += np.frombuffer(zlib.decompress(counts), dtype=np.int64)
+        level = (8 * np.log2(1 + total)).astype(np.int16).tobytes()
+        yield pa.RecordBatch.from_pydict({"piece": pa.array([key[0].as_py()], pa.int32()), "level": pa.array([level], pa.binary())})
+
+    pieces = sets.where("piece is not null").select("piece", "counts").groupBy("piece").applyInArrow(add, "piece int, level binary")
+    found = sorted(pieces.collect())
+    return np.frombuffer(b"".join(p["level"] for p in found), dtype=np.int16) if found else np.zeros(SLOTS, np.int16)
+
+
+def _filed(docs: DataFrame, level: np.ndarray) -> DataFrame:
     """Key, set id and a min-hash of the set, once per batch for equal sets."""
+    sent = docs.sparkSession.sparkContext.broadcast(level)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             seen, keys, ids, least = set(), [], [], []
@@ -142,7 +171,7 @@ def _filed(docs: DataFrame) -> DataFrame:
                 s = shingle_set(t)
                 if len(s) and (i := set_id(s)) not in seen:
                     seen.add(i)
-                    keys.append(group_keys(s))
+                    keys.append(rare_shingles(s, sent.value))
                     ids.append(np.full(len(keys[-1]), i))
                     least.append(np.full(len(keys[-1]), s[0] & np.uint64(0x7FFFFFFF)).astype(np.int32))
             if keys:
@@ -152,17 +181,25 @@ def _filed(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "key long, node long, least int")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar: first by count vectors, then exactly."""
-    def side(name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar: first by count vectors, then exactly.
 
+    Whole sets are made again from ``texts`` (key, text), for the few that the vectors leave.
+    """
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x, y = (np.frombuffer(b"".join(b.column(k).to_pylist()), dtype=np.int32).reshape(-1, GROUPS) for k in (2, 3))
+            x, y = (points(b.column(k).to_pylist()) for k in (2, 3))
             near = similar(np.minimum(x, y).sum(axis=1), x.sum(axis=1), y.sum(axis=1))
             yield pa.RecordBatch.from_arrays([b.column(k).filter(pa.array(near)) for k in (0, 1)], names=["a", "b"])
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            # A repeated key may bring a text of another set along.
+            each = ((n, shingle_set(t)) for n, t in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
+            rows = [(n, s.tobytes()) for n, s in each if len(s) and set_id(s) == n]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["node", "shingles"])
+
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             near = []
@@ -171,10 +208,16 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 near.append(bool(similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y))))
             yield pa.RecordBatch.from_arrays([b.column(k).filter(pa.array(near)) for k in (0, 1)], names=["a", "b"])
 
-    near = pairs.join(side("a", "counts"), "a").join(side("b", "counts"), "b").select("a", "b", "counts_a", "counts_b")
-    near = stored(near.mapInArrow(bounded, "a long, b long"), "near_pairs")
-    whole = near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").select("a", "b", "shingles_a", "shingles_b")
-    return stored(whole.mapInArrow(exact, "a long, b long"), "similar_pairs")
+    def both(pairs: DataFrame, sets: DataFrame, value: str) -> DataFrame:
+        for end in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("node").alias(end), F.col(value).alias(f"{value}_{end}")), end)
+        return pairs.select("a", "b", f"{value}_a", f"{value}_b")
+
+    near = stored(both(pairs, sets, "counts").mapInArrow(bounded, "a long, b long"), "near_pairs")
+    ends = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = stored(sets.join(ends, "node", "left_semi").select("node", "key"), "compared_sets")
+    whole = texts.join(wanted, "key").select("node", "text").mapInArrow(read, "node long, shingles binary").dropDuplicates(["node"])
+    return stored(both(near, stored(whole, "whole_sets"), "shingles").mapInArrow(exact, "a long, b long"), "similar_pairs")
 
 
 def _part_pairs(at: DataFrame) -> DataFrame:
@@ -222,21 +265,29 @@ def _cross_pairs(blocks: DataFrame, sets: DataFrame, found: DataFrame, likeliest
     whole = within(mixed.where(F.col("n") <= PART)).withColumns({c: F.lit("") for c in ("part", "i", "j")})
     joined = whole.unionByName(_part_pairs(within(mixed.where(F.col("n") > PART))))
 
-    def cross(rows: pd.DataFrame) -> pd.DataFrame:
-        points = np.frombuffer(b"".join(rows["counts"]), dtype=np.int32).reshape(-1, GROUPS)
-        nodes, component, part = (rows[c].to_numpy() for c in ("node", "component", "part"))
-        left, right = (np.flatnonzero(part == rows[c].iloc[0]) for c in ("i", "j"))
-        x = Boxes(points[left], component[left])
-        y = x if rows["i"].iloc[0] == rows["j"].iloc[0] else Boxes(points[right], component[right])
-        found = ((left[a], right[b], bound) for a, b, bound in box_join(x, y))
-        if likeliest:
-            a, b = likeliest_pairs(len(nodes), found)
-        else:
-            a, b = [np.concatenate(x) for x in zip(*((a, b) for a, b, _ in found))] or [np.empty(0, int)] * 2
-        a, b = nodes[a], nodes[b]
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    return joined.join(sets.select("node", "counts"), "node").groupBy("key", "i", "j").applyInPandas(cross, "a long, b long")
+    def cross(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("key", "ascending"), ("i", "ascending"), ("j", "ascending")])
+        at = points(table["counts"].to_pylist())
+        key, nodes, component = (table[c].to_numpy() for c in ("key", "node", "component"))
+        # Parts by number: the own one, and the two that are joined.
+        own, i, j = np.unique(np.concatenate([table[c].to_numpy() for c in ("part", "i", "j")]), return_inverse=True)[1].reshape(3, -1)
+        edges = np.flatnonzero((key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])) + 1
+        pairs = []
+        for first, last in zip([0, *edges], [*edges, len(key)]):
+            left, right = (first + np.flatnonzero(own[first:last] == side[first]) for side in (i, j))
+            x = Boxes(at[left], component[left])
+            y = x if i[first] == j[first] else Boxes(at[right], component[right])
+            found = ((left[a] - first, right[b] - first, bound) for a, b, bound in box_join(x, y))
+            if likeliest:
+                found = [likeliest_pairs(last - first, found)]
+            pairs += [(nodes[first + f[0]], nodes[first + f[1]]) for f in found]
+        a, b = (np.concatenate(x) for x in zip(*pairs)) if pairs else np.empty((2, 0), np.int64)
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)}).group_by(["a", "b"]).aggregate([])
+
+    # Most blocks are small, so a task joins many of them in one call.
+    calls = 1 + joined.count() // CALL
+    dealt = joined.withColumn("call", F.pmod(F.xxhash64("key", "i", "j"), F.lit(calls)))
+    return dealt.join(sets.select("node", "counts"), "node").groupBy("call").applyInArrow(cross, "a long, b long")
 
 
 def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -249,38 +300,35 @@ def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id")
     are ignored.
     """
     docs = docs.select(key, text)
-    rows = stored(_sets(docs, key), "shingle_sets")
-    filed = _filed(docs.select(text)).groupBy("key", "node").agg(F.first("least").alias("least"))
+    read = stored(_sets(docs, key), "shingle_sets")
+    rows = read.where("piece is null").select(key, "n_shingles", "_set")
+    # Dealt by key at once, which serves the window too.
+    filed = _filed(docs.select(text), _levels(read)).repartition("key").groupBy("key", "node").agg(F.first("least").alias("least"))
     by_key = Window.partitionBy("key")
     first = F.min("node").over(Window.partitionBy("key", "least"))
     before = F.when(F.col("node") == first, F.lag("node").over(by_key.orderBy("least", "node"))).otherwise(first)
     beside = filed.select("key", "node", before.alias("before"), (F.count("*").over(by_key) > 1).alias("many"))
     blocks = stored(beside.where("many").drop("many"), "blocks")
 
-    # One document stands for each set that shares a key.
-    stands = rows.groupBy(F.col("_set").alias("node")).agg(F.min(key).alias(key)).join(blocks.select("node").distinct(), "node")
-    texts = docs.join(stands, key).select("node", text)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            # A repeated key may bring a text of another set along.
-            each = ((n, shingle_set(t)) for n, t in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
-            rows = [(n, counts(s).tobytes(), s.tobytes()) for n, s in each if len(s) and set_id(s) == n]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["node", "counts", "shingles"])
-
-    sets = stored(texts.mapInArrow(read, "node long, counts binary, shingles binary").dropDuplicates(["node"]), "sets")
+    # One document stands for each set.
+    sets = stored(
+        read.where("_set is not null").groupBy(F.col("_set").alias("node")).agg(F.min(key).alias("key"), F.first("counts").alias("counts")),
+        "sets",
+    )
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     # Similar sets mostly share their min-hash. In each block a node is compared with the
     # first one of the same min-hash, and that one with the node before it. What most of
     # its blocks name counts. Links then form stars, whose components are found quickly.
     met = blocks.where("before is not null").groupBy("node", "before").agg(F.count("*").alias("n"))
     pairs = met.groupBy("node").agg(F.max_by("before", F.struct("n", "before")).alias("b")).withColumnRenamed("node", "a")
-    found = connected_components(_verified(pairs, sets))
+    found = connected_components(_verified(pairs, sets, texts))
     # Then blocks that hold several components are searched: for the likeliest link of
     # each node, which joins most of what belongs together, and for all that is left.
     for likeliest in (True, False):
         pairs = _cross_pairs(blocks, sets, found, likeliest)
-        found = merged_components(found, _verified(stored(pairs.distinct(), "cross_pairs"), sets))
-    labelled = rows.join(found.withColumnRenamed("node", "_set"), "_set", "left").withColumn("_label", F.coalesce("component", "_set"))
-    least = labelled.where("_label is not null").groupBy("_label").agg(F.min(key).alias("component_id"))
-    return labelled.join(least, "_label", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))
+        found = merged_components(found, _verified(stored(pairs.distinct(), "cross_pairs"), sets, texts))
+    # Keys meet components as one row per set, so a large class is not dealt to one task.
+    placed = sets.select("node", "key").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = placed.groupBy("component").agg(F.min("key").alias("component_id"))
+    named = placed.join(least, "component").select(F.col("node").alias("_set"), "component_id")
+    return rows.join(named, "_set", "left").select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))

@@ -31,7 +31,10 @@ GAP = re.compile(r"[\x20\t\n\r]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Marks at the end of a word that tokenizers split from its letters.
 MARKS = ".,;:!?#$%&*|"
-MEMO_WORDS = 400_000
+#: Bytes of encoded words that a worker keeps, about.
+MEMO_BYTES = 64 << 20
+#: Pieces of a shard, about, however short they are.
+SHARD_PIECES = 1_000_000
 END_OF_TEXT = 1
 PIECE = "piece int, start long, length long, ids_crc32 long"
 
@@ -85,6 +88,7 @@ def load_encoder(spec: str):
     fast = word_encoder(json.loads(spec))
     whole = lambda word: np.array(t.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
     memo: dict[str, bytes] = {}
+    used = 0
 
     def learn(words: set[str]) -> None:
         plain: dict[str, list[tuple[str, str]]] = {}
@@ -102,12 +106,15 @@ def load_encoder(spec: str):
                     memo[w] = b + memo[tail] if tail else b
 
     def encode(text: str) -> bytes:
-        if len(memo) > MEMO_WORDS:
+        nonlocal used
+        if used > MEMO_BYTES:
             memo.clear()
+            used = 0
         words = GAP.split(text) if SEPARATORS.search(text) else text.split()
         unknown = {w for w in set(words) if w not in memo}
         if unknown:
             learn(unknown)
+            used += sum(200 + 2 * len(w) + len(memo[w]) for w in unknown)
         return b"".join([memo[w] for w in words])
 
     return encode
@@ -128,13 +135,11 @@ def cut_pieces(docs: DataFrame, tokenizer: str, size: int = 4096, text: str = "t
     end = np.array([END_OF_TEXT], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = worker_memo("packing")
-        if memo.get("spec") != shipped.value:
-            memo |= {"spec": shipped.value, "encode": load_encoder(shipped.value)}
+        encode = worker_memo(("encoder", shipped.value), lambda: load_encoder(shipped.value))
         for b in batches:
             rows: list[tuple] = []
             for i, t in enumerate(b.column(b.num_columns - 1).to_pylist()):
-                ids = memo["encode"](t) + end
+                ids = encode(t) + end
                 for k, at in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[at : at + 4 * size]
                     rows.append((i, k, at // 4, len(part) // 4, zlib.crc32(part)))
@@ -224,22 +229,26 @@ def pack(pieces: DataFrame, size: int = 4096, islands: int = 2, epochs: int = 2,
     """``pieces`` with ``sequence_id`` and ``offset``, each sequence gapless from 0.
 
     A row of ``length`` tokens (1 to ``size``) is one piece; equal rows are
-    pieces of their own. Shards hold about ``shard_tokens`` tokens, whatever the
-    size of the input. With several shards, the two emptiest sequences of each
+    pieces of their own, and other columns may hold nulls. Shards hold about
+    ``shard_tokens`` tokens and ``SHARD_PIECES`` pieces at most, whatever the size
+    of the input. With several shards, the two emptiest sequences of each
     are taken apart and packed again as a smaller problem of the same kind.
     """
-    columns, total = pieces.columns, pieces.agg(F.sum("length")).first()[0] or 0
-    shards = max(1, round(total / shard_tokens))
-    dealt = pieces.withColumn("_shard", F.pmod(F.xxhash64(*columns, F.lit(level)), F.lit(shards)).cast("int"))
+    columns = pieces.columns
+    total, rows = pieces.agg(F.coalesce(F.sum("length"), F.lit(0)), F.count("*")).first()
+    shards = max(1, round(total / shard_tokens), round(rows / SHARD_PIECES))
+    tied = pieces.withColumn("_tie", F.xxhash64(*columns, F.lit(level)))
+    dealt = tied.withColumn("_shard", F.pmod("_tie", F.lit(shards)).cast("int"))
     elites = None
     for epoch in range(epochs):
         elites = stored(_evolve(dealt, elites, size, islands, epoch), "packing_elites")
     best = elites.groupBy("_shard").agg(F.max_by("_groups", F.struct("_count", "_square", "_island")).alias("_groups"))
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long").add("_again", "boolean")
 
-    def place(key: tuple, rows: pd.DataFrame, chosen: pd.DataFrame) -> pd.DataFrame:
-        rows = in_order(rows)
-        group = np.asarray(chosen["_groups"].iloc[0])
+    def place(key: tuple[pa.Scalar], rows: pa.Table, chosen: pa.Table) -> pa.Table:
+        # Packings number the pieces from the longest on; equally long ones are interchangeable.
+        rows = rows.sort_by([("length", "descending"), ("_tie", "ascending")])
+        group = np.asarray(chosen["_groups"][0].as_py())
         order = np.argsort(group, kind="stable")
         length = rows["length"].to_numpy()
         fill = np.bincount(group, weights=length)
@@ -248,28 +257,21 @@ def pack(pieces: DataFrame, size: int = 4096, islands: int = 2, epochs: int = 2,
         offset = np.empty(len(rows), dtype=np.int64)
         offset[order] = before - starts[group[order]]
         emptiest = np.argsort(fill, kind="stable")[:2]
-        rows["sequence_id"] = (level << 56) + (int(key[0]) << 28) + group.astype(np.int64)
-        rows["offset"] = offset
-        rows["_again"] = np.isin(group, emptiest) & (shards > 1)
-        return rows[schema.fieldNames()]
+        sequence = (level << 56) + (key[0].as_py() << 28) + group.astype(np.int64)
+        placed = (sequence, offset, np.isin(group, emptiest) & (shards > 1))
+        return pa.table([*(rows[c] for c in columns), *map(pa.array, placed)], names=schema.fieldNames())
 
-    placed = stored(dealt.groupBy("_shard").cogroup(best.groupBy("_shard")).applyInPandas(place, schema), "packed")
+    placed = stored(dealt.groupBy("_shard").cogroup(best.groupBy("_shard")).applyInArrow(place, schema), "packed")
     done = placed.where("not _again").drop("_again")
     if shards == 1:
         return done
     return done.unionByName(pack(placed.where("_again").select(*columns), size, islands, epochs, shard_tokens, level + 1))
 
 
-def in_order(rows: pd.DataFrame) -> pd.DataFrame:
-    """The order in which packings number a shard's pieces; equal rows are interchangeable."""
-    names = [c for c in rows.columns if not c.startswith("_")]
-    return rows.sort_values(["length", *(c for c in names if c != "length")], ascending=False, kind="stable").reset_index(drop=True)
-
-
 def _evolve(dealt: DataFrame, elites: DataFrame | None, size: int, islands: int, epoch: int) -> DataFrame:
     """One epoch of every island: its best packing as a group number per piece."""
     spark = dealt.sparkSession
-    homes = dealt.withColumn("_island", F.explode(F.array(*map(F.lit, range(islands)))))
+    homes = dealt.select("_shard", "length").withColumn("_island", F.explode(F.array(*map(F.lit, range(islands)))))
     # All islands of a shard get each other's elites.
     guests = "_shard int, _groups array<int>, _island int"
     visiting = (
@@ -278,7 +280,7 @@ def _evolve(dealt: DataFrame, elites: DataFrame | None, size: int, islands: int,
     )
 
     def run(key: tuple, rows: pd.DataFrame, guests: pd.DataFrame) -> pd.DataFrame:
-        lengths = in_order(rows)["length"].tolist()
+        lengths = sorted(rows["length"].tolist(), reverse=True)
         packer = Packer(lengths, size, hash((int(key[0]), int(key[1]), epoch)))
         found = []
         for groups in guests["_groups"]:

@@ -34,7 +34,7 @@ PROPOSED = {
     "key": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+",
     "local_phone": r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])",
     "id_number": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "spelled_email": r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{2,64}\x20?[\[(]at[\])]\x20?[a-z0-9-]{2,64}(?:\x20?(?:[\[(]dot[\])]|\.)\x20?[a-z0-9-]{2,24}){1,4}",
+    "spelled_email": r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{2,}+\x20?[\[(]at[\])]\x20?[a-z0-9-]{2,}+(?:\x20?(?:[\[(]dot[\])]|\.)\x20?[a-z0-9-]{2,}+)++",
 }
 KINDS = (*STRICT, *PROPOSED)
 #: Formats that are certain; proposals that have them are positive examples.
@@ -45,6 +45,8 @@ CERTAIN_AFTER = {
     "spelled_email": r"(?i)(?:mail|contact|write)",
 }
 CONTEXT = 24
+#: Spans that are summed up at a time.
+BLOCK = 256
 _SPAN = "array<struct<start:int,end:int,text:string>>"
 
 
@@ -52,7 +54,8 @@ def _found(text: Column, pattern: str) -> Column:
     """Start, end (exclusive, in code points) and text of each match, in order.
 
     The pieces between matches and the matches themselves alternate, so running
-    sums of their lengths are the positions.
+    sums of their lengths are the positions. They are summed in blocks, as each
+    step of a sum copies the spans before it.
     """
     lengths = F.transform(F.split(text, pattern), lambda x: F.length(x))
     step = lambda a, e: let(
@@ -61,8 +64,20 @@ def _found(text: Column, pattern: str) -> Column:
     )
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = let(lengths, lambda n: F.transform(matches, lambda m, i: F.struct(F.get(n, i).alias("gap"), m.alias("text"))))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.aggregate(pairs, start, step, lambda a: a["spans"])
+    begin = lambda at: F.struct(at.alias("at"), F.array().cast(_SPAN).alias("spans"))
+    width = lambda block: F.aggregate(block, F.lit(0), lambda n, e: n + e["gap"] + F.length(e["text"]))
+
+    def joined(blocks: Column) -> Column:
+        ends = F.aggregate(blocks, F.array(F.lit(0)), lambda a, b: F.concat(a, F.array(F.element_at(a, -1) + width(b))))
+        return let(ends, lambda at: F.flatten(F.transform(blocks, lambda b, i: F.aggregate(b, begin(F.get(at, i)), step, lambda a: a["spans"]))))
+
+    return let(pairs, lambda p: let(_in_blocks(p), joined))
+
+
+def _in_blocks(items: Column) -> Column:
+    """An array cut into arrays of up to ``BLOCK`` items."""
+    firsts = F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(BLOCK))
+    return F.transform(firsts, lambda i: F.slice(items, i + 1, BLOCK))
 
 
 def _digits(x: Column) -> Column:

@@ -2,8 +2,8 @@
 
 Words one edit apart have almost the same letters: the squared distance of
 their letter counts is at most two. Words are therefore dealt to blocks by
-length and by how many letters of one half of the alphabet they hold, and only
-blocks that differ by at most one in both are compared. A product of the two
+length and by how many letters they hold of two different halves of the
+alphabet, and only blocks that differ by at most one in each are compared. A product of the two
 blocks' count matrices gives all squared distances at once; the few pairs that
 stay are checked letter by letter.
 """
@@ -28,8 +28,12 @@ LETTERS = "A-Za-zÀ-ÿ"
 COUNTED_BYTES = 32 << 20
 #: Words of a block, or of a part of a larger one, that are compared at a time.
 PART = 4096
-#: Every second letter of the lower-case alphabet.
-HALF = "".join(chr(c) for c in [*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)] if c % 2)
+#: Two halves of the lower-case alphabet: every second letter, and every second pair of letters.
+HALVES = tuple("".join(chr(c) for c in [*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)] if c & bit) for bit in (1, 2))
+#: What names a block: the length of its words and their letters in each half.
+BLOCK = ("length", "ones", "twos")
+#: How block names can differ for words one edit apart; each difference or its opposite is here.
+AHEAD = ((0, 0, 0), (0, 0, 1), *((0, 1, k) for k in (-1, 0, 1)), *((1, i, k) for i in (0, 1) for k in (0, 1)))
 
 
 def word_counts(docs: DataFrame, text: str = "text", min_length: int = 6) -> DataFrame:
@@ -87,23 +91,22 @@ def close_pairs(a: list[str], b: list[str]) -> Iterator[tuple[int, int]]:
 
 
 def _blocks_to_compare(sizes: DataFrame) -> DataFrame:
-    """Pairs ``left``, ``right`` of block parts, each once; a part is (length, half, part)."""
-    ahead = F.array(*(F.struct(F.lit(a).alias("length"), F.lit(b).alias("half")) for a, b in ((0, 0), (0, 1), (1, 0), (1, 1))))
-    part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
-    right = sizes.select("length", "half", part).select("length", "half", F.struct("length", "half", "part").alias("right"))
-    left = right.select(F.col("right").alias("left"), F.explode(ahead).alias("by")).select(
-        "left", (F.col("left.length") + F.col("by.length")).alias("length"), (F.col("left.half") + F.col("by.half")).alias("half")
-    )
-    return left.join(right, ["length", "half"]).where("left <= right").select("left", "right")
+    """Pairs ``left``, ``right`` of block parts, each once; a part has its block's name and a number."""
+    parts = sizes.select(*BLOCK, F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    right = parts.select(*BLOCK, F.struct(*BLOCK, "part").alias("right"))
+    steps = F.array(*(F.struct(*(F.lit(n).alias(c) for c, n in zip(BLOCK, step))) for step in AHEAD))
+    left = right.select(F.col("right").alias("left"), F.explode(steps).alias("by"))
+    left = left.select("left", *((F.col(f"left.{c}") + F.col(f"by.{c}")).alias(c) for c in BLOCK))
+    return left.join(right, list(BLOCK)).where("left <= right").select("left", "right")
 
 
 def near_words(words: DataFrame, part: int = PART) -> DataFrame:
     """Pairs of ``words`` (``word``, ``n``) one edit apart, both ways: ``word``, ``other``, ``other_n``."""
-    half = F.length("word") - F.length(F.translate("word", HALF, ""))
-    words = words.select("word", "n", F.length("word").alias("length"), half.alias("half"))
-    sizes = words.groupBy("length", "half").agg(F.ceil(F.count("*") / part).alias("parts"))
-    own = F.struct("length", "half", F.pmod(F.xxhash64("word"), F.col("parts")).alias("part"))
-    placed = words.join(sizes, ["length", "half"]).select("word", "n", own.alias("own"))
+    held = [F.length("word") - F.length(F.translate("word", half, "")) for half in HALVES]
+    words = words.select("word", "n", *(c.alias(name) for c, name in zip([F.length("word"), *held], BLOCK)))
+    sizes = words.groupBy(*BLOCK).agg(F.ceil(F.count("*") / part).alias("parts"))
+    own = F.struct(*BLOCK, F.pmod(F.xxhash64("word"), F.col("parts")).alias("part"))
+    placed = words.join(sizes, list(BLOCK)).select("word", "n", own.alias("own"))
     pairs = _blocks_to_compare(sizes)
     left = placed.join(pairs.withColumn("own", F.col("left")), "own").withColumn("is_left", F.lit(True))
     right = placed.join(pairs.withColumn("own", F.col("right")), "own").withColumn("is_left", F.lit(False))

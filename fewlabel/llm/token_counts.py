@@ -1,7 +1,8 @@
 """Token counts of documents, kept in a cache that is keyed by content.
 
 The cache is a Parquet table of (content digest, token count), partitioned by
-the digest of the tokenizer's file. Documents meet it by a join on the digest:
+run, so that runs at the same time don't meet, and by the digest of the
+tokenizer's file. Documents meet it by a join on the digest:
 equal texts are encoded once, texts counted in an earlier run not at all, and
 a new tokenizer version starts a partition of its own.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fewlabel.llm.common import worker_memo
 
-CACHE_SCHEMA = "digest binary, n_tokens long, tokenizer string"
+CACHE_SCHEMA = "digest binary, n_tokens long, run string, tokenizer string"
 #: The split pattern of the byte-level tokenizers that ``_byte_level`` recognises.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -64,7 +66,19 @@ def load_counter(content: bytes, kind: str):
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(letters[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in added}
         e = tiktoken.Encoding("cached", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added)
-        return lambda texts: [len(e.encode(t, allowed_special="all", disallowed_special=())) for t in texts]
+
+        def count(text: str) -> int:
+            try:
+                return len(e.encode(text, allowed_special="all", disallowed_special=()))
+            except ValueError:  # its split gives up on very long runs of white space
+                return library_counter(content)([text])[0]
+
+        return lambda texts: [count(t) for t in texts]
+    return library_counter(content)
+
+
+def library_counter(content: bytes):
+    """The tokenizers library's own counts for a tokenizer file's content."""
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_str(content.decode())
@@ -96,17 +110,19 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, text: str = "text"
         distinct = distinct.join(known, "digest", "left_anti")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = worker_memo("token_counters")
-        if version not in memo:
-            memo[version] = load_counter(base64.b64decode(shipped.value), kind)
+        count = worker_memo(("counter", version), lambda: load_counter(base64.b64decode(shipped.value), kind))
         for b in batches:
-            counts = memo[version](b.column(1).to_pylist())
+            counts = count(b.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(counts, pa.int64())], names=["digest", "n_tokens"])
 
     counted = distinct.mapInArrow(encode, "digest binary, n_tokens long")
-    counted.withColumn("tokenizer", F.lit(version)).write.mode("append").partitionBy("tokenizer").parquet(cache)
+    counted.withColumn("tokenizer", F.lit(version)).write.partitionBy("tokenizer").parquet(
+        f"{cache}/runs/run={uuid.uuid4().hex}"
+    )
     counts = _read(spark, cache, version).withColumnRenamed("digest", "_digest")
-    return keyed.join(counts, "_digest").drop("_digest")
+    missing = F.raise_error(F.lit("a text has no count in the cache, which another job may have changed")).cast("long")
+    found = keyed.join(counts, "_digest", "left")
+    return found.select(*keep, "n_bytes", F.coalesce("n_tokens", missing).alias("n_tokens"))
 
 
 def _read(spark, cache: str, version: str) -> DataFrame | None:
@@ -115,7 +131,7 @@ def _read(spark, cache: str, version: str) -> DataFrame | None:
     Two runs at the same time may both add a text; they agree on its count.
     """
     try:
-        rows = spark.read.schema(CACHE_SCHEMA).parquet(cache)
+        rows = spark.read.schema(CACHE_SCHEMA).parquet(f"{cache}/runs")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise

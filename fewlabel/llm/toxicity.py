@@ -18,12 +18,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fewlabel.llm.common import stored, words, worker_memo
+from fewlabel.llm.common import Memo, stored, words, worker_memo
 from fewlabel.llm.quality_ledger import windows
 
 #: Insults that vote in any corpus.
@@ -34,7 +35,6 @@ LEXICON = (
 #: Lengths of the word beginnings that can become terms, written with a star.
 STEMS = (4, 5, 6)
 WORD = re.compile(r"\w+")
-MEMO_WORDS = 400_000
 
 
 def terms_of(word: str) -> list[str]:
@@ -53,37 +53,38 @@ class ToxicityModel:
         """``keep`` columns and ``score`` (0 to 1) of each whole text.
 
         One row per input row; a null or empty text has the score of a text
-        without terms. Other columns are ignored.
+        without terms. Other columns are ignored. ``text`` may be a field of a
+        kept column, such as ``row.text``, which is then sent to Python once.
         """
         model = self
-        body = F.coalesce(F.col(text), F.lit("")).alias("_text")
+        column, *inner = text.split(".")
+        sent = keep if column in keep else [*keep, column]
         schema = docs.select(*keep).schema.add("score", "double")
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = holders(tuple(model.weights))
             for b in batches:
                 scores = []
-                for t in b.column(b.num_columns - 1).to_pylist():
-                    z = model.intercept + sum(model.weights[x] for x in held(t))
+                texts = pc.struct_field(b.column(column), inner) if inner else b.column(column)
+                for t in texts.to_pylist():
+                    z = model.intercept + sum(model.weights[x] for x in held(t or ""))
                     scores.append(1 / (1 + math.exp(-max(min(z, 500), -500))))
-                yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(scores, pa.float64())], names=schema.fieldNames())
+                yield pa.RecordBatch.from_arrays([*b.columns[: len(keep)], pa.array(scores, pa.float64())], names=schema.fieldNames())
 
-        return docs.select(*keep, body).mapInArrow(run, schema)
+        return docs.select(*sent).mapInArrow(run, schema)
 
 
 def holders(terms: tuple[str, ...]):
     """A function from a text to the set of the given terms that it holds."""
-    memo = worker_memo("toxic_terms").setdefault(terms, {})
+    memo = worker_memo(("terms", terms), Memo)
     known = set(terms)
 
     def held(text: str) -> set[str]:
-        if len(memo) > MEMO_WORDS:
-            memo.clear()
         found: set[str] = set()
         for w in set(WORD.findall(text.lower())):
             hit = memo.get(w)
             if hit is None:
-                hit = memo[w] = tuple(t for t in terms_of(w) if t in known)
+                hit = memo.keep(w, tuple(t for t in terms_of(w) if t in known))
             if hit:
                 found.update(hit)
         return found

@@ -47,6 +47,24 @@ def test_packing_is_a_gapless_round_trip(spark, sf001):
         assert [zlib.crc32(ids[a : a + n].tobytes()) for a, n in zip(s["start"], s["length"])] == s["ids_crc32"].tolist()
 
 
+def test_packing_keeps_ids_beside_nulls(spark):
+    rows = [((1 << 60) + 1, 3, "a"), (None, 3, None), ((1 << 60) + 3, 4, "b"), (7, 1, "c"), (7, 1, "c")]
+    placed = packing.pack(spark.createDataFrame(rows, "doc_id long, length long, note string"), size=4).collect()
+    assert sorted(map(str, [(r["doc_id"], r["length"], r["note"]) for r in placed])) == sorted(map(str, rows))
+    assert len({r["sequence_id"] for r in placed}) == 3
+
+
+def test_crossover_packs_what_best_fit_alone_does_not():
+    improved = 0
+    for seed in range(40):
+        lengths = np.random.default_rng(seed).integers(20, 50, 60).tolist()
+        packer = packing.Packer(lengths, 100, seed)
+        first, best = packer.first(0), packer.evolve([], population=6, generations=40)
+        assert sorted(i for g in best for i in g) == list(range(60)) and max(map(packer.fill, best)) <= 100
+        improved += len(best) < len(first)
+    assert improved
+
+
 def test_pipeline_stages_keep_clashing_columns_and_odd_rows(spark, sf001):
     words = " ".join(f"word{i}" for i in range(60))
     rows = [

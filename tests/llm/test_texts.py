@@ -3,13 +3,14 @@
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fewlabel.llm import pii, quality_ledger, queries, token_counts, url_rules
+from fewlabel.llm import common, pii, quality_ledger, queries, token_counts, url_rules
 from fewlabel.llm.common import stored
 from fewlabel.session import kept_path, work_path
 
@@ -153,3 +154,30 @@ def test_models_rank_held_out_documents(spark, job, label, least):
     scores = {c: [r["score"] for r in rows if r[label] == c] for c in (0, 1)}
     better = sum((a > b) + (a == b) / 2 for a in scores[1] for b in scores[0])
     assert better / (len(scores[0]) * len(scores[1])) >= least
+
+
+def test_a_very_long_run_of_white_space_counts_as_the_library_has_it(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "a" + " " * 1_200_000 + "b"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    found = token_counts.count_tokens(docs, path, work_path(spark, "test_cache")).first()
+    assert tuple(found) == (1, len(text), len(tokenizer.encode(text, add_special_tokens=False).ids))
+
+
+def test_a_text_of_forty_thousand_addresses_is_searched_in_time(spark):
+    # Made-up addresses.
+    text = " ".join(f"user{i}@example.org" for i in range(40_000))
+    start = time.monotonic()
+    row = pii.candidates(spark.createDataFrame([(text,)], "text string")).select("strict").first()["strict"]
+    assert [(s["start"], s["end"]) for s in row] == [m.span() for m in re.finditer(r"\S+", text)]
+    assert time.monotonic() - start < 60
+
+
+def test_memo_is_bound_in_bytes():
+    memo = common.Memo(limit=100_000)
+    for i in range(2_000):
+        assert memo.keep(f"word{i}", i) == i
+        assert memo.used <= 100_000 and sum(200 + 2 * len(w) for w in memo) == memo.used
+    assert memo.keep("x" * 1_000_000, 1) == 1 and "x" * 1_000_000 not in memo and memo["word1999"] == 1999
