@@ -25,7 +25,7 @@ def _boxed(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model scores below one half; null and empty texts stay."""
     model = toxicity.fit_toxicity(docs, training_labels(spark, sf_dir, "toxic"))
-    scored = model.score(_boxed(docs).withColumn("text", F.col("row.text")), keep=("row",))
+    scored = model.score(_boxed(docs), "row.text", keep=("row",))
     return scored.where("score < 0.5").select("row.*")
 
 
