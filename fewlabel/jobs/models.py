@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fewlabel.jobs.experiment import SPLIT, extend_holdout, other_pool_rows, split_target
-from fewlabel.jobs.tables import clean, clean_delivered
-from fewlabel.models.forest import SMALL_TREES, Forest, ForestSettings, fit_forest, tune
+from fewlabel.jobs.tables import clean, clean_delivered, delivered_samples
+from fewlabel.models.forest import SMALL_TREES, Forest, ForestSettings, fit_forest, predict_with_all, tune
+from fewlabel.operators import metrics as M
 from fewlabel.operators import splits as S
-from fewlabel.operators.cleaning import same_domain
-from fewlabel.operators.domains import wanted_rows
+from fewlabel.operators.cleaning import domain_key, ingest, same_domain
+from fewlabel.operators.domains import other_domain_pool, target_rows, wanted_rows
 from fewlabel.plans.learning import ForestModels, holdout_score as _holdout_score
 from fewlabel.session import work_path
 
@@ -108,3 +111,41 @@ def holdout_score(spark: SparkSession, folder: str, rounds: int = 20, num_trees:
     vals = [a for _, a in res if a is not None]
     rows = [(int(r), a) for r, a in res] + [(None, sum(vals) / len(vals) if vals else None)]
     return spark.createDataFrame(rows, "round int, score double")
+
+
+def domain_transfer_matrix(spark: SparkSession, folder: str, num_trees: int = 20, parallelism: int = 8) -> DataFrame:
+    """Scores of a forest fitted on each domain over the rows of every other domain.
+
+    One pass scores every row with all forests, and only counts per (source,
+    target, label, prediction) are shuffled. A domain with a single label
+    predicts that label everywhere.
+    """
+    rows = wanted_rows(clean(spark, folder)).select("details_id", domain_key("domain").alias("target_key"), "label", "features").persist()
+    held = rows.groupBy("target_key").agg(F.count("*").alias("n"), F.collect_set("label").alias("labels")).collect()
+
+    def fit(domain) -> Forest | int:
+        if len(domain["labels"]) == 1:
+            return domain["labels"][0]
+        train = rows.where(F.col("target_key") == domain["target_key"])
+        return fit_forest(train, ForestSettings(num_trees=num_trees, seed=SEED), id_col="details_id")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        models = dict(zip([d["target_key"] for d in held], pool.map(fit, held)))
+    scored = predict_with_all(models, rows).where("source != target_key")
+    measured = M.metrics_by_group(scored, ("source", "target_key"))
+    sizes = spark.createDataFrame([(d["target_key"], d["n"]) for d in held], "source string, n_train long")
+    return measured.join(sizes, "source").select(
+        F.col("source").alias("source_key"), "target_key", "n_train", F.col("n_rows").alias("n_test"), "accuracy", "macro_f1"
+    )
+
+
+def classify_fields(spark: SparkSession, folder: str, target: str = SPLIT.target, num_trees: int = 50) -> DataFrame:
+    """The majority crop of every field of the target, over all its pixels with or without a label.
+
+    The forest learns from the clean rows of all other domains, every crop.
+    """
+    train = other_domain_pool(clean_delivered(spark, folder), target)
+    model = fit_forest(train.select("details_id", "label", "features"), ForestSettings(num_trees=num_trees, seed=SEED), id_col="details_id")
+    pixels = target_rows(ingest(delivered_samples(spark, folder), require_label=False).clean, target)
+    fields = M.majority_by_group(model.predict(pixels.select("field_id", "label", "features")), "field_id")
+    return fields.select("field_id", F.col("n_rows").alias("n_pixels"), "n_unlabelled", F.col("majority").alias("crop"), "agreement")

@@ -253,3 +253,12 @@ NEAREST_COSINE_SQL = _nearest_sql(
 NEAREST_CHEBYSHEV_SQL = _nearest_sql(
     "list_max(list_transform(list_zip(probes.features, pool.features), lambda t: abs(t[1] - t[2])))"
 )
+
+
+SETTINGS_CURVES_SQL = f"""
+SELECT target_domain,
+       CASE WHEN pool_source IN ('target_to_target', 'target_2_target') THEN 't2t' ELSE pool_source END AS pool,
+       lower(uncertainty) AS uncertainty, distance, step, count(*) AS n_runs, avg(accuracy) AS mean_accuracy,
+       CASE WHEN count(*) > 1 THEN stddev_samp(accuracy) END AS sd_accuracy, avg(macro_f1) AS mean_macro_f1
+FROM ({METRICS_BY_RUN_STEP_SQL}) JOIN experiment_runs USING (run_id) GROUP BY ALL
+"""

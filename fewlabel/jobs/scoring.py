@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fewlabel.functions import uncertainty as U
 from fewlabel.jobs.tables import table
 from fewlabel.operators import metrics as M
+from fewlabel.operators.domains import T2T_NAMES
 from fewlabel.operators.ranking import pick_probe as _pick
 from fewlabel.operators.ranking import top_uncertain as _top
 from fewlabel.session import work_path
@@ -92,6 +93,19 @@ def custom_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return M.named_metrics(_preds(spark, folder), M.METRICS)
 
 
+def compare_run_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Learning curves averaged over runs with equal target, pool, uncertainty score and distance."""
+    source = F.col("pool_source")
+    settings = {
+        "target_domain": F.col("target_domain"),
+        "pool": F.when(source.isin(*T2T_NAMES), "t2t").otherwise(source),
+        "uncertainty": F.lower("uncertainty"),
+        "distance": F.col("distance"),
+    }
+    runs = table(spark, folder, "experiment_runs").select("run_id", *(c.alias(n) for n, c in settings.items()))
+    return M.replicate_means(metrics_by_run_step(spark, folder).join(runs, "run_id"), list(settings))
+
+
 def curve_summary(spark: SparkSession, folder: str) -> DataFrame:
     return M.curve_summary(metrics_by_run_step(spark, folder))
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -89,6 +90,28 @@ class Forest:
         return cls(model, meta["labels"], ForestSettings(**meta["settings"]), meta["label_type"])
 
 
+def predict_with_all(models: Mapping[str, "Forest | int"], df: DataFrame, features: str = "features") -> DataFrame:
+    """One row per row of ``df`` and model, with its ``source`` (the model's name) and ``prediction``.
+
+    All models score a row in one pass. A bare label stands for a model that
+    always predicts it.
+    """
+    scored = df.withColumn("_vec", array_to_vector(F.col(features)))
+    each = []
+    for i, (name, forest) in enumerate(models.items()):
+        if isinstance(forest, Forest):
+            # Only the class is needed, so probabilities are not written out.
+            model = forest.model.copy().setRawPredictionCol("").setProbabilityCol("").setPredictionCol(f"_p{i}")
+            scored = model.transform(scored)
+            labels = F.array(*[F.lit(v).cast(forest.label_type) for v in forest.labels])
+            prediction = F.element_at(labels, F.col(f"_p{i}").cast("int") + 1)
+        else:
+            prediction = F.lit(forest)
+        each.append(F.struct(F.lit(name).alias("source"), prediction.cast("long").alias("prediction")))
+    kept = [c for c in df.columns if c != features]
+    return scored.select(*kept, F.explode(F.array(*each)).alias("_m")).select(*kept, "_m.source", "_m.prediction")
+
+
 def training_labels(df: DataFrame, label: str = "label") -> tuple[list, int]:
     """Distinct labels of a training set, sorted (a short list: the classes), and the
     number of partitions to fit its rows in."""

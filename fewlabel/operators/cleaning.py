@@ -84,10 +84,12 @@ def merge_states(*states: DataFrame) -> DataFrame:
     )
 
 
-def classify_state(state: DataFrame, feature_columns=FEATURE_COLUMNS, require_domain: bool = True) -> DataFrame:
+def classify_state(state: DataFrame, feature_columns=FEATURE_COLUMNS, require_domain: bool = True,
+                   require_label: bool = True) -> DataFrame:
     """Attach the rejection reason (null when accepted) to each pixel state.
 
-    Reasons, first match wins: 'conflict' (newest rows differ), 'no_label',
+    Reasons, first match wins: 'conflict' (newest rows differ), 'no_label'
+    (skipped when ``require_label`` is false),
     'no_domain' (null or blank after trimming; skipped when
     ``require_domain`` is false), 'incomplete' (a null or NaN feature).
     Output columns: ``details_id, field_id, domain, label,
@@ -97,7 +99,7 @@ def classify_state(state: DataFrame, feature_columns=FEATURE_COLUMNS, require_do
     domain = trimmed(F.col("hi.row.details_name"))
     reason = (
         F.when(conflict, "conflict")
-        .when(F.col("hi.row.value").isNull(), "no_label")
+        .when(F.lit(require_label) & F.col("hi.row.value").isNull(), "no_label")
         .when(F.lit(require_domain) & (domain.isNull() | (domain == "")), "no_domain")
         .when(any_missing(feature_columns, "hi.row"), "incomplete")
     )
@@ -132,9 +134,10 @@ def split_classified(classified: DataFrame) -> Ingested:
     return Ingested(clean, quarantine)
 
 
-def ingest(raw: DataFrame, require_domain: bool = True) -> Ingested:
+def ingest(raw: DataFrame, require_domain: bool = True, require_label: bool = True) -> Ingested:
     """Validate raw rows: one clean current row per pixel, plus a quarantine."""
-    return split_classified(classify_state(sample_state(raw), require_domain=require_domain))
+    state = sample_state(raw)
+    return split_classified(classify_state(state, require_domain=require_domain, require_label=require_label))
 
 
 def clean_rows(raw: DataFrame, require_domain: bool = True) -> DataFrame:

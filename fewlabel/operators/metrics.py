@@ -129,6 +129,30 @@ def named_metrics(preds: DataFrame, metrics: Mapping[str, Metric], group_cols=("
     return rows.select(*group_cols, "_s.metric", "_s.score").where(F.col("score").isNotNull())
 
 
+def majority_by_group(preds: DataFrame, group_col: str, prediction: str = "prediction", label: str = "label") -> DataFrame:
+    """Per group: rows, rows without a label, the most frequent prediction (ties: the lowest) and its share.
+
+    Predictions are counted first, so a group of any size brings a row per class to its vote.
+    """
+    votes = preds.groupBy(group_col, F.col(prediction).alias("_p")).agg(
+        F.count("*").alias("_n"), F.count(F.when(F.col(label).isNull(), 1)).alias("_u")
+    )
+    first = F.min(F.struct((-F.col("_n")).alias("n"), F.col("_p").alias("p"))).alias("_first")
+    return votes.groupBy(group_col).agg(F.sum("_n").alias("n_rows"), F.sum("_u").alias("n_unlabelled"), first).select(
+        group_col, "n_rows", "n_unlabelled", F.col("_first.p").alias("majority"), (-F.col("_first.n") / F.col("n_rows")).alias("agreement")
+    )
+
+
+def replicate_means(curves: DataFrame, settings) -> DataFrame:
+    """Mean scores per settings and step over runs; each run weighs the same, whatever it predicted."""
+    return curves.groupBy(*settings, "step").agg(
+        F.count("*").alias("n_runs"),
+        F.avg("accuracy").alias("mean_accuracy"),
+        F.stddev_samp("accuracy").alias("sd_accuracy"),
+        F.avg("macro_f1").alias("mean_macro_f1"),
+    )
+
+
 def curve_summary(metrics: DataFrame, run_col="run_id") -> DataFrame:
     """Per run: first and last step, their accuracies, best step, gain."""
     agg = metrics.groupBy(run_col).agg(

@@ -36,6 +36,7 @@ ORACLE_SQL: dict[str, str] = {
     "accuracy": R.ACCURACY_SQL,
     "macro_f1": R.MACRO_F1_SQL,
     "metrics_by_run_step": R.METRICS_BY_RUN_STEP_SQL,
+    "compare_run_settings": R.SETTINGS_CURVES_SQL,
     "custom_metrics": R.CUSTOM_METRICS_SQL,
     "curve_summary": R.CURVE_SUMMARY_SQL,
     "nearest_l2": R.NEAREST_L2_SQL,
