@@ -40,14 +40,19 @@ def quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_late_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the table from rows before the cut-off, then merge the later rows."""
+    """Build the table from rows before the cut-off, then merge the later rows.
+
+    The merged table and the rejected rows of the batch are written; the table is read back.
+    """
     raw = raw_samples(spark, folder)
     cutoff = F.lit(LATE_CUTOFF).cast("timestamp")
-    existing_path = work_path(spark, "upsert")
-    C.clean_rows(raw.where(F.col("ingested_at") < cutoff)).write.parquet(existing_path)
-    existing = spark.read.parquet(existing_path)
+    base = work_path(spark, "upsert")
+    C.clean_rows(raw.where(F.col("ingested_at") < cutoff)).write.parquet(f"{base}/before")
+    existing = spark.read.parquet(f"{base}/before")
     merged = C.upsert(existing, raw.where(F.col("ingested_at") >= cutoff))
-    return merged.clean
+    merged.quarantine.write.parquet(f"{base}/quarantine")
+    merged.clean.write.parquet(f"{base}/merged")
+    return spark.read.parquet(f"{base}/merged")
 
 
 def stream_ingest_samples(spark: SparkSession, folder: str) -> DataFrame:
