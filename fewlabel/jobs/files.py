@@ -11,6 +11,7 @@ from fewlabel.jobs.tables import raw_samples, table
 from fewlabel.schema import CLASS, FEATURE, FIELD, OMIT
 from fewlabel.session import work_path
 from fewlabel.sources import role_files as R
+from fewlabel.sources.file_audit import audit_files
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +56,12 @@ def load_named_role_files(spark: SparkSession, folder: str) -> DataFrame:
     return _role_tables(spark, folder, NAMED_FILES)
 
 
+def audit_experiment_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each experiment in the file folders has all its files, and keeps its test pixels out of training."""
+    studies = (("role_files", "csv_lines"), ("study_files", "study_lines"))
+    return audit_files(*((table(spark, folder, files), table(spark, folder, lines)) for files, lines in studies))
+
+
 def csv_entries(listing: DataFrame) -> DataFrame:
     return listing.where(R.is_csv(F.col("file_name")))
 

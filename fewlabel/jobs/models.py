@@ -15,6 +15,7 @@ from fewlabel.operators import splits as S
 from fewlabel.operators.cleaning import domain_key, ingest, same_domain
 from fewlabel.operators.domains import other_domain_pool, target_rows, wanted_rows
 from fewlabel.plans.learning import ForestModels, holdout_score as _holdout_score
+from fewlabel.plans.validation import holdout_gap
 from fewlabel.session import work_path
 
 SEED = 42
@@ -149,3 +150,16 @@ def classify_fields(spark: SparkSession, folder: str, target: str = SPLIT.target
     pixels = target_rows(ingest(delivered_samples(spark, folder), require_label=False).clean, target)
     fields = M.majority_by_group(model.predict(pixels.select("field_id", "label", "features")), "field_id")
     return fields.select("field_id", F.col("n_rows").alias("n_pixels"), "n_unlabelled", F.col("majority").alias("crop"), "agreement")
+
+
+def field_holdout_gap(spark: SparkSession, folder: str, num_trees: int = 20) -> DataFrame:
+    """How far accuracy drops per domain when whole fields are held out instead of single pixels.
+
+    Pixels of one field look alike, so a model that trains on some of them is
+    flattered by a test on the others.
+    """
+    rows = wanted_rows(clean_delivered(spark, folder))
+    rows = rows.select("details_id", "field_id", domain_key("domain").alias("domain_key"), "label", "features")
+    fit = lambda train: fit_forest(train, ForestSettings(num_trees=num_trees, seed=SEED), id_col="details_id")
+    gap = holdout_gap(rows, fit, row_id="details_id", group="field_id", by="domain_key", seed=SEED)
+    return gap.withColumnsRenamed({"n_groups": "n_fields", "row_accuracy": "pixel_accuracy", "group_accuracy": "field_accuracy"})

@@ -262,3 +262,38 @@ SELECT target_domain,
        CASE WHEN count(*) > 1 THEN stddev_samp(accuracy) END AS sd_accuracy, avg(macro_f1) AS mean_macro_f1
 FROM ({METRICS_BY_RUN_STEP_SQL}) JOIN experiment_runs USING (run_id) GROUP BY ALL
 """
+
+
+# Quoted fields may hold commas, so they are blanked before a line is split.
+EXPERIMENT_FILES_SQL = r"""
+WITH entries AS (
+    SELECT 'a' || file_id AS file, file_name FROM role_files UNION ALL SELECT 'b' || file_id, file_name FROM study_files
+), files AS (
+    SELECT file, replace(m.domain, '_', '') AS domain, m.role AS role, m.k::INT AS n_features, m.i::INT AS iteration
+    FROM (SELECT file, regexp_extract(lower(file_name), '^usa_(.+)_(sparse|test|population|train)_feature(\d+)_iter(\d+)_unit\.csv$',
+                                      ['domain', 'role', 'k', 'i']) AS m FROM entries) WHERE m.role != ''
+), lines AS (
+    SELECT 'a' || file_id AS file, line_no, text FROM csv_lines UNION ALL SELECT 'b' || file_id, line_no, text FROM study_lines
+), fields AS (
+    SELECT file, line_no, string_split(regexp_replace(text, '"[^"]*"', '', 'g'), ',') AS f FROM lines
+), pixels AS (
+    SELECT DISTINCT files.*, try_cast(d.f[list_position(h.f, 'details_id')] AS BIGINT) AS pixel
+    FROM fields d JOIN fields h ON d.file = h.file AND h.line_no = 0 AND d.line_no > 0 JOIN files ON files.file = d.file
+), experiments AS (SELECT DISTINCT domain, n_features, iteration FROM files),
+counted AS (
+    SELECT e.*, count(*) FILTER (role = 'sparse' AND f.domain = e.domain) AS training_files,
+           count(*) FILTER (role = 'test' AND f.domain = e.domain) AS testing_files,
+           count(*) FILTER (role = 'population') AS population_files, count(*) FILTER (role = 'train') AS pooled_files
+    FROM experiments e JOIN files f USING (n_features, iteration) GROUP BY ALL
+), tested AS (
+    SELECT DISTINCT domain, n_features, iteration, pixel FROM pixels WHERE role = 'test' AND pixel IS NOT NULL
+), leaks AS (
+    SELECT domain, n_features, iteration, count(*) AS n_test, count(*) FILTER (EXISTS (
+        SELECT 1 FROM pixels p WHERE p.pixel = t.pixel AND p.n_features = t.n_features AND p.iteration = t.iteration
+        AND (p.role = 'train' OR p.role = 'sparse' AND p.domain = t.domain))) AS n_leaked
+    FROM tested t GROUP BY ALL
+)
+SELECT c.*, training_files > 0 AND testing_files > 0 AND pooled_files > 0 AS complete,
+       coalesce(n_test, 0) AS n_test, coalesce(n_leaked, 0) AS n_leaked
+FROM counted c LEFT JOIN leaks USING (domain, n_features, iteration)
+"""

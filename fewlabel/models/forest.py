@@ -19,11 +19,12 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PARTITION_ROWS = 50_000  # training rows per fitting task
 MAX_DEPTH = 30  # MLlib's cap; deeper settings (50 or unlimited) map here
+LARGEST = 1e300  # stands for infinity in training, as MLlib fits finite values only and trees just compare
 
 
 @dataclass(frozen=True)
@@ -112,6 +113,12 @@ def predict_with_all(models: Mapping[str, "Forest | int"], df: DataFrame, featur
     return scored.select(*kept, F.explode(F.array(*each)).alias("_m")).select(*kept, "_m.source", "_m.prediction")
 
 
+def training_vector(features: str) -> Column:
+    """The features as a vector to fit on; an infinite one counts as the largest."""
+    finite = lambda x: F.when(x == float("inf"), LARGEST).when(x == -float("inf"), -LARGEST).otherwise(x)
+    return array_to_vector(F.transform(features, finite))
+
+
 def training_labels(df: DataFrame, label: str = "label") -> tuple[list, int]:
     """Distinct labels of a training set, sorted (a short list: the classes), and the
     number of partitions to fit its rows in."""
@@ -123,7 +130,7 @@ def indexed(df: DataFrame, labels: list, partitions: int, label: str = "label",
     lab = F.array(*[F.lit(v) for v in labels])
     out = df.where(F.col(label).isNotNull()).select(
         *([id_col] if id_col else []),
-        array_to_vector(F.col(features)).alias("_vec"),
+        training_vector(features).alias("_vec"),
         (F.array_position(lab, F.col(label)) - 1).cast("double").alias("_y"),
         *[c for c in df.columns if c in ("_fold",)],
     )
@@ -228,7 +235,7 @@ def tune(train: DataFrame, *, n_candidates: int = 30, folds: int = 5, seed: int
     data = stratified_folds(train, folds, seed, label, id_col)
     data = data.select(
         id_col,
-        array_to_vector(F.col(features)).alias("_vec"),
+        training_vector(features).alias("_vec"),
         (F.array_position(lab, F.col(label)) - 1).cast("double").alias("_y"),
         "_fold",
     ).repartition(partitions, id_col).sortWithinPartitions(id_col).persist()

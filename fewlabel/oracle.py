@@ -43,4 +43,5 @@ ORACLE_SQL: dict[str, str] = {
     "nearest_manhattan": R.NEAREST_MANHATTAN_SQL,
     "nearest_cosine": R.NEAREST_COSINE_SQL,
     "custom_distance": R.NEAREST_CHEBYSHEV_SQL,
+    "audit_experiment_files": R.EXPERIMENT_FILES_SQL,
 }

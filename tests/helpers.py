@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ("crop_samples", "experiment_runs", "class_probabilities", "test_predictions",
-          "role_files", "csv_lines", "column_roles")
+          "role_files", "csv_lines", "column_roles", "study_files", "study_lines")
 
 
 def duck(folder: str):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fewlabel.jobs import models as jobs
 from fewlabel.models.forest import ForestSettings, fit_forest, predict_with_all
 from fewlabel.operators.metrics import majority_by_group
+from fewlabel.plans.validation import cross_predicted, holdout_gap
 
 
 def test_all_models_in_one_pass_predict_as_each_alone(spark):
@@ -44,3 +45,35 @@ def test_transfer_matrix_has_every_ordered_pair(spark, sf001):
     domains = {r["source_key"] for r in rows}
     assert len(rows) == len({(r["source_key"], r["target_key"]) for r in rows}) == len(domains) * (len(domains) - 1)
     assert all(0 <= r["accuracy"] <= 1 and 0 <= r["macro_f1"] <= 1 and r["source_key"] != r["target_key"] for r in rows)
+
+
+def test_forests_learn_from_rows_with_infinite_features(spark):
+    rows = spark.createDataFrame([(i, i % 2, [float("inf") if i % 2 else float(i)]) for i in range(40)], "id long, label long, features array<double>")
+    assert fit_forest(rows, ForestSettings(num_trees=5)).predict(rows).where("prediction != label").count() == 0
+
+
+class SeenGroups:
+    """A model for tests: right about rows of groups that it was fitted on, else 0."""
+
+    def __init__(self, train):
+        self.seen = {r["g"] for r in train.select("g").distinct().collect()}
+        self.ids = {r["id"] for r in train.select("id").collect()}
+
+    def predict(self, rows):
+        assert not self.ids & {r["id"] for r in rows.select("id").collect()}
+        return rows.withColumn("prediction", F.when(F.col("g").isin(*self.seen), F.col("label")).otherwise(0))
+
+
+def test_held_out_groups_are_unseen_and_every_row_is_predicted_once(spark):
+    rows = spark.createDataFrame([(i, i // 10, "ab"[i // 10 % 2], 5) for i in range(200)], "id long, g long, d string, label long")
+    predicted = cross_predicted(rows, "g", SeenGroups).collect()
+    assert sorted(r["id"] for r in predicted) == list(range(200)) and {r["prediction"] for r in predicted} == {0}
+    got = holdout_gap(rows, SeenGroups, row_id="id", group="g", by="d").orderBy("d").collect()
+    assert [tuple(r) for r in got] == [("a", 100, 10, 1.0, 0.0, 1.0), ("b", 100, 10, 1.0, 0.0, 1.0)]
+
+
+def test_field_gap_covers_every_clean_row(spark, sf001):
+    rows = jobs.field_holdout_gap(spark, sf001, num_trees=3).collect()
+    clean = jobs.wanted_rows(jobs.clean_delivered(spark, sf001))
+    assert sum(r["n_rows"] for r in rows) == clean.count()
+    assert all(0 <= r["field_accuracy"] <= 1 and r["gap"] == r["pixel_accuracy"] - r["field_accuracy"] for r in rows)
