@@ -246,24 +246,20 @@ def _part_pairs(at: DataFrame) -> DataFrame:
     return placed.join(pairs, ["key", "part"]).select("key", "node", "component", "part", "i", "j")
 
 
-def _cross_pairs(blocks: DataFrame, sets: DataFrame, found: DataFrame, likeliest: bool) -> DataFrame:
-    """Pairs of different components within a block that count vectors do not rule out.
+def _cross_pairs(blocks: DataFrame, sets: DataFrame, found: DataFrame, likeliest: bool) -> tuple[DataFrame, DataFrame]:
+    """Pairs of different components within a block that count vectors do not rule out, and the blocks searched.
+
+    Blocks inside one component are not, and need no later search, as components only grow.
 
     With ``likeliest``, only the pair of the highest bound for each node. Large
     blocks are joined in parts, each pair of parts on its own.
     """
     at = stored(blocks.select("key", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
-    # Blocks with the same members give the same pairs: one of them is enough.
-    mixed = (
-        at.groupBy("key").agg(
-            F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")
-        )
-        .where("x != y").groupBy("n", "members").agg(F.min("key").alias("key")).select("key", "n")
-    )
-    mixed = stored(mixed, "mixed_blocks")
-    within = lambda blocks: at.join(blocks.select("key"), "key").select("key", "node", "component")
-    whole = within(mixed.where(F.col("n") <= PART)).withColumns({c: F.lit("") for c in ("part", "i", "j")})
-    joined = whole.unionByName(_part_pairs(within(mixed.where(F.col("n") > PART))))
+    mixed = at.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")).where("x != y")
+    mixed = stored(at.join(mixed.select("key", "n"), "key"), "mixed_blocks")
+    within = lambda condition: mixed.where(condition).select("key", "node", "component")
+    whole = within(F.col("n") <= PART).withColumns({c: F.lit("") for c in ("part", "i", "j")})
+    joined = whole.unionByName(_part_pairs(within(F.col("n") > PART)))
 
     def cross(table: pa.Table) -> pa.Table:
         table = table.sort_by([("key", "ascending"), ("i", "ascending"), ("j", "ascending")])
@@ -287,7 +283,8 @@ def _cross_pairs(blocks: DataFrame, sets: DataFrame, found: DataFrame, likeliest
     # Most blocks are small, so a task joins many of them in one call.
     calls = 1 + joined.count() // CALL
     dealt = joined.withColumn("call", F.pmod(F.xxhash64("key", "i", "j"), F.lit(calls)))
-    return dealt.join(sets.select("node", "counts"), "node").groupBy("call").applyInArrow(cross, "a long, b long")
+    pairs = dealt.join(sets.select("node", "counts"), "node").groupBy("call").applyInArrow(cross, "a long, b long")
+    return pairs, mixed.select("key", "node")
 
 
 def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -307,8 +304,11 @@ def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id")
     by_key = Window.partitionBy("key")
     first = F.min("node").over(Window.partitionBy("key", "least"))
     before = F.when(F.col("node") == first, F.lag("node").over(by_key.orderBy("least", "node"))).otherwise(first)
-    beside = filed.select("key", "node", before.alias("before"), (F.count("*").over(by_key) > 1).alias("many"))
-    blocks = stored(beside.where("many").drop("many"), "blocks")
+    # Shingles that the same sets share make one block, named by its members.
+    size, members = F.count("*").over(by_key), F.bit_xor(F.xxhash64("node")).over(by_key)
+    beside = filed.select("node", before.alias("before"), size.alias("n"), members.alias("members")).where("n > 1")
+    beside = stored(beside.select("node", "before", F.xxhash64("n", "members").alias("key")), "neighbours")
+    blocks = stored(beside.select("key", "node").distinct(), "blocks")
 
     # One document stands for each set.
     sets = stored(
@@ -319,13 +319,13 @@ def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id")
     # Similar sets mostly share their min-hash. In each block a node is compared with the
     # first one of the same min-hash, and that one with the node before it. What most of
     # its blocks name counts. Links then form stars, whose components are found quickly.
-    met = blocks.where("before is not null").groupBy("node", "before").agg(F.count("*").alias("n"))
+    met = beside.where("before is not null").groupBy("node", "before").agg(F.count("*").alias("n"))
     pairs = met.groupBy("node").agg(F.max_by("before", F.struct("n", "before")).alias("b")).withColumnRenamed("node", "a")
     found = connected_components(_verified(pairs, sets, texts))
     # Then blocks that hold several components are searched: for the likeliest link of
     # each node, which joins most of what belongs together, and for all that is left.
     for likeliest in (True, False):
-        pairs = _cross_pairs(blocks, sets, found, likeliest)
+        pairs, blocks = _cross_pairs(blocks, sets, found, likeliest)
         found = merged_components(found, _verified(stored(pairs.distinct(), "cross_pairs"), sets, texts))
     # Keys meet components as one row per set, so a large class is not dealt to one task.
     placed = sets.select("node", "key").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
