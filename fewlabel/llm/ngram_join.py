@@ -247,9 +247,9 @@ def _part_pairs(at: DataFrame) -> DataFrame:
 
 
 def _cross_pairs(blocks: DataFrame, sets: DataFrame, found: DataFrame, likeliest: bool) -> tuple[DataFrame, DataFrame]:
-    """Pairs of different components within a block that count vectors do not rule out, and the blocks searched.
+    """Pairs of different components within a block that count vectors do not rule out, and the blocks left for a later search.
 
-    Blocks inside one component are not, and need no later search, as components only grow.
+    Blocks inside one component need none, as components only grow, nor do those of two nodes, whose one pair is compared here.
 
     With ``likeliest``, only the pair of the highest bound for each node. Large
     blocks are joined in parts, each pair of parts on its own.
@@ -284,7 +284,7 @@ def _cross_pairs(blocks: DataFrame, sets: DataFrame, found: DataFrame, likeliest
     calls = 1 + joined.count() // CALL
     dealt = joined.withColumn("call", F.pmod(F.xxhash64("key", "i", "j"), F.lit(calls)))
     pairs = dealt.join(sets.select("node", "counts"), "node").groupBy("call").applyInArrow(cross, "a long, b long")
-    return pairs, mixed.select("key", "node")
+    return pairs, mixed.where("n > 2").select("key", "node")
 
 
 def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
