@@ -106,3 +106,30 @@ def test_experiment_batch_refits_after_every_row_and_tunes_in_full(spark, sf001,
     with pytest.raises(Seen) as found:
         learning.run_experiment_batch(spark, sf001)
     assert found.value.args == (1, 30, 5)
+
+
+def _counted(spark, rows):
+    """``rows``, and an accumulator of how many of them were derived."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def run(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return rows.mapInPandas(run, rows.schema), seen
+
+
+def test_a_fit_derives_its_rows_once(spark, rows):
+    train, seen = _counted(spark, rows.where("details_id < 120"))
+    fit_forest(train, ForestSettings(num_trees=3, seed=1), id_col="details_id")
+    assert seen.value == 120
+
+
+def test_baseline_derives_seed_and_test_rows_once(spark, rows):
+    seed, seeds_seen = _counted(spark, rows.where("details_id < 9"))
+    test, tests_seen = _counted(spark, rows.where("details_id >= 200"))
+    pool = rows.where("details_id >= 100 AND details_id < 103")
+    curve = baseline_curve(spark, seed_rows=seed, pool=pool, test=test, budget=3, seed=1, iteration=0,
+                           models_factory=lambda: ForestModels(ForestSettings(num_trees=2, seed=1)))
+    assert curve.count() == 8 and (seeds_seen.value, tests_seen.value) == (9, 40)
