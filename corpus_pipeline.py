@@ -62,7 +62,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
-    return packing.pack(stored(packing.cut_pieces(docs, tokenizer_file("word_bpe_49k.json")), "pieces"))
+    return packing.pack(packing.stored_pieces(docs, tokenizer_file("word_bpe_49k.json")))
 
 
 STAGES = [

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fewlabel.llm.common import stored, worker_memo
+from fewlabel.llm.common import small_batches, stored, worker_memo
 from fewlabel.llm.token_counts import byte_letters
 
 GAP = re.compile(r"[\x20\t\n\r]+")
@@ -32,7 +32,7 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Marks at the end of a word that tokenizers split from its letters.
 MARKS = ".,;:!?#$%&*|"
 #: Bytes of encoded words that a worker keeps, about.
-MEMO_BYTES = 64 << 20
+MEMO_BYTES = 32 << 20
 #: Pieces of a shard, about, however short they are.
 SHARD_PIECES = 1_000_000
 END_OF_TEXT = 1
@@ -138,8 +138,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, size: int = 4096, text: str = "t
         encode = worker_memo(("encoder", shipped.value), lambda: load_encoder(shipped.value))
         for b in batches:
             rows: list[tuple] = []
-            for i, t in enumerate(b.column(b.num_columns - 1).to_pylist()):
-                ids = encode(t) + end
+            for i, t in enumerate(b.column(b.num_columns - 1)):  # one text at a time, as all together take much memory
+                ids = encode(t.as_py()) + end
                 for k, at in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[at : at + 4 * size]
                     rows.append((i, k, at // 4, len(part) // 4, zlib.crc32(part)))
@@ -153,6 +153,12 @@ def cut_pieces(docs: DataFrame, tokenizer: str, size: int = 4096, text: str = "t
     return docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("_text")).mapInArrow(run, schema)
 
 
+def stored_pieces(docs: DataFrame, tokenizer: str, **options) -> DataFrame:
+    """The pieces of :func:`cut_pieces`, written once, with few texts at a time in memory."""
+    with small_batches(docs.sparkSession):
+        return stored(cut_pieces(docs, tokenizer, **options), "pieces")
+
+
 class Packer:
     """Packings of one shard: lists of sequences, each a list of piece numbers."""
 

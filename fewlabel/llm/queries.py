@@ -119,8 +119,7 @@ def _by_source(source: Column, values: dict) -> Column:
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
-    pieces = packing.cut_pieces(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
-    return packing.pack(stored(pieces, "pieces"))
+    return packing.pack(packing.stored_pieces(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json")))
 
 
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:

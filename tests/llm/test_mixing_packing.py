@@ -4,12 +4,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from fewlabel.llm import mixing, packing, queries
+from fewlabel.llm import common, mixing, packing, queries
 
 
 def test_targets_stop_at_the_repeat_bound():
@@ -54,6 +55,20 @@ def test_packing_keeps_ids_beside_nulls(spark):
     assert len({r["sequence_id"] for r in placed}) == 3
 
 
+def test_texts_reach_workers_in_small_batches(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_pydict({"n": [b.num_rows]})
+
+    with common.small_batches(spark, rows=100):
+        found = [r["n"] for r in spark.range(0, 950, 1, 1).mapInArrow(sizes, "n long").collect()]
+    assert sum(found) == 950 and max(found) <= 100
+    assert spark.conf.get(key) == before
+
+
 def test_crossover_packs_what_best_fit_alone_does_not():
     improved = 0
     for seed in range(40):
