@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from fewlabel.jobs import learning
@@ -133,3 +134,15 @@ def test_baseline_derives_seed_and_test_rows_once(spark, rows):
     curve = baseline_curve(spark, seed_rows=seed, pool=pool, test=test, budget=3, seed=1, iteration=0,
                            models_factory=lambda: ForestModels(ForestSettings(num_trees=2, seed=1)))
     assert curve.count() == 8 and (seeds_seen.value, tests_seen.value) == (9, 40)
+
+
+def test_fits_over_many_rows_note_the_node_of_each_row_and_grow_the_same_trees(spark):
+    rows = spark.range(0, 600, 1, 2).select(
+        array_to_vector(F.array((F.col("id") % 7).cast("double"), (F.col("id") % 31).cast("double"))).alias("_vec"),
+        (F.col("id") * F.col("id") % 3).cast("double").alias("_y"),
+    )
+    settings = ForestSettings(num_trees=3)
+    noted, plain = settings.estimator(partitions=2), settings.estimator()
+    assert noted.getCacheNodeIds() and not plain.getCacheNodeIds()
+    trees = lambda model: [t.toDebugString.split("\n", 1)[1] for t in model.trees]
+    assert trees(noted.fit(rows)) == trees(plain.fit(rows))
