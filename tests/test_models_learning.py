@@ -36,6 +36,13 @@ def test_forest_uses_original_labels(spark, rows):
     assert all(len(p[0]) == 3 and abs(sum(p[0]) - 1) < 1e-9 for p in probs)
 
 
+def test_fits_and_predictions_make_no_objects_for_single_trees(spark, rows):
+    forest = fit_forest(rows.where("details_id < 60"), ForestSettings(num_trees=7, seed=1), id_col="details_id")
+    assert forest.predict(rows).count() == 240
+    assert "trees" not in vars(forest.model)
+    assert len(forest.model.trees) == 7 and all(tree.numNodes > 0 for tree in forest.model.trees)
+
+
 def test_save_and_load_predict_the_same(spark, rows, tmp_path):
     model = fit_forest(rows.where("details_id < 120"), ForestSettings(num_trees=5, seed=2), id_col="details_id")
     path = str(tmp_path / "forest")
